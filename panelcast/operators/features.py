@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.series import BY_DATE, WHOLE_ENTITY
+from panelcast.operators.series import by_date, whole_entity
 
 LAGS = (1, 7, 30)
 ROLL_DAYS = 7
@@ -25,7 +25,7 @@ FEATURES = ["lag_1", "lag_7", "lag_30", "roll_mean_7", "roll_std_7", "dayofweek"
 
 
 def lag_columns(lags: Sequence[int] = LAGS) -> list[Column]:
-    return [F.lag("y", k).over(BY_DATE).alias(f"lag_{k}") for k in lags]
+    return [F.lag("y", k).over(by_date()).alias(f"lag_{k}") for k in lags]
 
 
 def rolling_columns(days: int = ROLL_DAYS) -> list[Column]:
@@ -33,7 +33,7 @@ def rolling_columns(days: int = ROLL_DAYS) -> list[Column]:
 
     NULL unless all ``days`` days exist.
     """
-    frame = BY_DATE.rowsBetween(-days, -1)
+    frame = by_date().rowsBetween(-days, -1)
     full = F.count("y").over(frame) == days
     return [
         F.when(full, F.avg("y").over(frame)).alias(f"roll_mean_{days}"),
@@ -65,8 +65,8 @@ def with_split(dense: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     precision.  Whole-entity windows reuse the series' partitioning, so the
     split needs no join.
     """
-    first = F.min("date").over(WHOLE_ENTITY)
-    n = F.count(F.lit(1)).over(WHOLE_ENTITY)
+    first = F.min("date").over(whole_entity())
+    n = F.count(F.lit(1)).over(whole_entity())
     return (dense.withColumn("first_date", first)
             .withColumn("dense_days", n)
             .withColumn("split_date",

@@ -11,8 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_DATE = Window.partitionBy("entity").orderBy("date")
-WHOLE_ENTITY = Window.partitionBy("entity")
+
+
+def by_date() -> Window:
+    """Each entity's rows in date order."""
+    return Window.partitionBy("entity").orderBy("date")
+
+
+def whole_entity() -> Window:
+    """All rows of an entity, unordered."""
+    return Window.partitionBy("entity")
 
 
 def daily_series(panel: DataFrame) -> DataFrame:
@@ -26,8 +34,8 @@ def _expand_gaps(series: DataFrame, interpolate: bool) -> DataFrame:
     Runs in one pass: ``lead`` finds the next observed day, and
     ``posexplode(sequence(...))`` generates the days in between.
     """
-    nxt_date = F.lead("date").over(BY_DATE)
-    nxt_y = F.lead("y").over(BY_DATE)
+    nxt_date = F.lead("date").over(by_date())
+    nxt_y = F.lead("y").over(by_date())
     with_next = series.select("entity", "date", "y", nxt_date.alias("_next"), nxt_y.alias("_next_y"))
     gap = F.coalesce(F.datediff("_next", "date"), F.lit(1))
     expanded = with_next.select(
@@ -61,7 +69,7 @@ def dense_series(panel: DataFrame) -> DataFrame:
 
 def gap_summary(series: DataFrame, min_days: int = 90) -> DataFrame:
     """Per entity: observed range, observed and missing days, longest gap, eligibility."""
-    gap = F.datediff(F.lead("date").over(BY_DATE), F.col("date")) - 1
+    gap = F.datediff(F.lead("date").over(by_date()), F.col("date")) - 1
     with_gap = series.select("entity", "date", gap.alias("_gap"))
     summary = with_gap.groupBy("entity").agg(
         F.min("date").alias("first_date"),

@@ -68,3 +68,36 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a parquet table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``panelcast`` importable in the Python workers of this context.
+
+    Zips the package once per SparkContext into the shared folder and
+    registers it with ``addPyFile``, which Spark distributes to every
+    executor.  When the shared folder is not a file-system path (an object
+    store URI), the package is expected to be installed on the executors,
+    as a cluster deployment does with ``--py-files`` or an image.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_panelcast_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = run_dir(spark, "pyfiles")
+    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
+    if "://" in local_dir:
+        sc._panelcast_shipped = True
+        return
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "panelcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._panelcast_shipped = True
