@@ -1,0 +1,122 @@
+"""Each job against its reference SQL, run by DuckDB over the same parquet tables."""
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from panelcast.plans import evaluation, load, reports, series
+
+TABLES = ["emission_rows", "daily_emissions", "entity_allowlist", "model_predictions", "workbook_files"]
+
+CASES = {
+    "parse_dates": (load.parse_dates, load.PARSE_DATES_SQL),
+    "coerce_values": (load.coerce_values, load.COERCE_VALUES_SQL),
+    "normalize_columns": (load.normalize_columns, load.NORMALIZE_COLUMNS_SQL),
+    "keep_allowlisted": (load.keep_allowlisted, load.KEEP_ALLOWLISTED_SQL),
+    "dedupe_first": (load.dedupe_first, load.DEDUPE_FIRST_SQL),
+    "check_constraints": (load.check_constraints, load.CHECK_CONSTRAINTS_SQL),
+    "rejected_rows": (load.rejected_rows, load.REJECTED_ROWS_SQL),
+    "load_audit_by_file": (load.load_audit_by_file, load.LOAD_AUDIT_BY_FILE_SQL),
+    "drop_incomplete": (load.drop_incomplete, load.DROP_INCOMPLETE_SQL),
+    "clean_emission_rows": (load.clean_emission_rows, load.CLEAN_EMISSION_ROWS_SQL),
+    "load_daily_emissions": (load.load_daily_emissions, load.LOAD_DAILY_EMISSIONS_SQL),
+    "entity_totals": (reports.entity_totals, reports.ENTITY_TOTALS_SQL),
+    "category_breakdown": (reports.category_breakdown, reports.CATEGORY_BREAKDOWN_SQL),
+    "monthly_trend": (reports.monthly_trend, reports.MONTHLY_TREND_SQL),
+    "rolling_average": (reports.rolling_average, reports.ROLLING_AVERAGE_SQL),
+    "yearly_change": (reports.yearly_change, reports.YEARLY_CHANGE_SQL),
+    "weekday_pattern": (reports.weekday_pattern, reports.WEEKDAY_PATTERN_SQL),
+    "top_days": (reports.top_days, reports.TOP_DAYS_SQL),
+    "entity_rank_share": (reports.entity_rank_share, reports.ENTITY_RANK_SHARE_SQL),
+    "year_pivot": (reports.year_pivot, reports.YEAR_PIVOT_SQL),
+    "category_pivot": (reports.category_pivot, reports.CATEGORY_PIVOT_SQL),
+    "yearly_change_by_entity": (reports.yearly_change_by_entity, reports.YEARLY_CHANGE_BY_ENTITY_SQL),
+    "yearly_change_by_entity_category": (reports.yearly_change_by_entity_category,
+                                         reports.YEARLY_CHANGE_BY_ENTITY_CATEGORY_SQL),
+    "monthly_by_entity": (reports.monthly_by_entity, reports.MONTHLY_BY_ENTITY_SQL),
+    "slice_panel": (reports.slice_panel, reports.SLICE_PANEL_SQL),
+    "slice_kpis": (reports.slice_kpis, reports.SLICE_KPIS_SQL),
+    "slice_daily_totals": (reports.slice_daily_totals, reports.SLICE_DAILY_TOTALS_SQL),
+    "global_category_share": (reports.global_category_share, reports.GLOBAL_CATEGORY_SHARE_SQL),
+    "category_share_over_time": (reports.category_share_over_time, reports.CATEGORY_SHARE_OVER_TIME_SQL),
+    "category_share_by_entity_month": (reports.category_share_by_entity_month,
+                                       reports.CATEGORY_SHARE_BY_ENTITY_MONTH_SQL),
+    "dimension_values": (reports.dimension_values, reports.DIMENSION_VALUES_SQL),
+    "top_days_by_entity": (reports.top_days_by_entity, reports.TOP_DAYS_BY_ENTITY_SQL),
+    "rolling_average_by_entity": (reports.rolling_average_by_entity, reports.ROLLING_AVERAGE_BY_ENTITY_SQL),
+    "weekday_pattern_by_entity": (reports.weekday_pattern_by_entity, reports.WEEKDAY_PATTERN_BY_ENTITY_SQL),
+    "daily_series": (series.daily_series, series.DAILY_SERIES_SQL),
+    "densify_daily": (series.densify_daily, series.DENSIFY_DAILY_SQL),
+    "interpolate_gaps": (series.interpolate_gaps, series.INTERPOLATE_GAPS_SQL),
+    "lag_features": (series.lag_features, series.LAG_FEATURES_SQL),
+    "rolling_features": (series.rolling_features, series.ROLLING_FEATURES_SQL),
+    "calendar_features": (series.calendar_features, series.CALENDAR_FEATURES_SQL),
+    "build_features": (series.build_features, series.BUILD_FEATURES_SQL),
+    "eligible_series": (series.eligible_series, series.ELIGIBLE_SERIES_SQL),
+    "split_series": (series.split_series, series.SPLIT_SERIES_SQL),
+    "split_features": (series.split_features, series.SPLIT_FEATURES_SQL),
+    "model_training_rows": (series.model_training_rows, series.MODEL_TRAINING_ROWS_SQL),
+    "gap_summary": (series.gap_summary, series.GAP_SUMMARY_SQL),
+    "baseline_forecast_scores": (series.baseline_forecast_scores, series.BASELINE_FORECAST_SCORES_SQL),
+    "regression_metrics": (evaluation.regression_metrics, evaluation.REGRESSION_METRICS_SQL),
+    "model_comparison": (evaluation.model_comparison, evaluation.MODEL_COMPARISON_SQL),
+    "best_model": (evaluation.best_model, evaluation.BEST_MODEL_SQL),
+    "forecast_table": (evaluation.forecast_table, evaluation.FORECAST_TABLE_SQL),
+}
+
+
+def _norm(v):
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if hasattr(v, "item") and not isinstance(v, (str, bytes, dt.date)):
+        v = v.item()
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0) and v.tzinfo is None:
+        return v
+    return v
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, dt.datetime) != isinstance(b, dt.datetime) and isinstance(a, dt.date) and isinstance(b, dt.date):
+        a = a.date() if isinstance(a, dt.datetime) else a
+        b = b.date() if isinstance(b, dt.datetime) else b
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((x is None, round(x, 6) if isinstance(x, float) else str(x)) for x in row)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    folder = os.path.join(data_dir, "sf0.01")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con, folder
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, duck, name):
+    con, folder = duck
+    job, sql = CASES[name]
+    ours = job(spark, folder).toPandas()
+    theirs = con.execute(sql).df()
+    assert sorted(ours.columns) == sorted(theirs.columns)
+    cols = list(ours.columns)
+    a = sorted((tuple(_norm(v) for v in r) for r in ours[cols].itertuples(index=False)), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in theirs[cols].itertuples(index=False)), key=_sort_key)
+    assert len(a) == len(b)
+    bad = [(x, y) for x, y in zip(a, b) if not all(_same(p, q) for p, q in zip(x, y))]
+    assert not bad, bad[:3]
