@@ -34,13 +34,15 @@ def restrict(panel: DataFrame, entity: str | DataFrame | None) -> DataFrame:
     """Rows of one entity.
 
     ``entity`` is a name, a one-column DataFrame of names (kept by a semi
-    join), or None for every entity.
+    join), or None for every entity.  No broadcast is forced: Spark
+    broadcasts the names when their estimated size is under its threshold
+    (a one-row frame always is) and shuffles otherwise.
     """
     if entity is None:
         return panel
     if isinstance(entity, DataFrame):
         names = entity.select(F.col(entity.columns[0]).alias("_entity"))
-        return panel.join(F.broadcast(names), panel["entity"] == names["_entity"], "left_semi")
+        return panel.join(names, panel["entity"] == names["_entity"], "left_semi")
     return panel.where(F.col("entity") == F.lit(entity))
 
 

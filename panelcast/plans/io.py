@@ -159,7 +159,11 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, entity: str | None =
     points of the daily chart, and the best model with its rounded R².
     """
     panel = tables.read_panel(spark, tables_dir)
-    subject = entity if entity is not None else _largest(panel)
+    if entity is None:
+        # Default: the largest entity that has stored predictions, else the largest overall.
+        predicted = tables.model_predictions(spark, tables_dir).select("entity").distinct()
+        entity = _largest(rep.restrict(panel, predicted)) or _largest(panel)
+    subject = entity
     comparison = read_results(spark, tables_dir, results_dir)
     best = ev.best_model(comparison.where(F.col("entity") == F.lit(subject)))
     kpis = rep.slice_kpis(panel, subject, categories).withColumn("entity", F.lit(subject))
