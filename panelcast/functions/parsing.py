@@ -35,10 +35,22 @@ def parse_day_first_date(text: Column | str) -> Column:
     )
 
 
+def parse_number_text(text: Column | str) -> Column:
+    """Decimal text to DOUBLE with one regex evaluation; may still be infinite.
+
+    Text that is not a plain decimal number gives NULL (the extracted group is
+    empty).  An exponent beyond the double range gives an infinity, which
+    :func:`finite_or_null` removes.
+    """
+    return F.regexp_extract(_col(text), DECIMAL_NUMBER, 1).try_cast("double")
+
+
+def finite_or_null(value: Column | str) -> Column:
+    """The value when it is a finite number, else NULL."""
+    v = _col(value)
+    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+
+
 def parse_finite_number(text: Column | str) -> Column:
     """Decimal text to DOUBLE; bad, empty or non-finite text is NULL."""
-    t = _col(text)
-    digits = F.regexp_extract(t, DECIMAL_NUMBER, 1)
-    value = digits.try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when((digits != "") & finite, value)
+    return finite_or_null(parse_number_text(text))

@@ -26,7 +26,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.parsing import parse_day_first_date, parse_finite_number
+from panelcast.functions.parsing import (
+    finite_or_null,
+    parse_day_first_date,
+    parse_finite_number,
+    parse_number_text,
+)
 
 ROW_ID = ["source", "landed_at", "row_no"]
 FILE_ORDER = ["landed_at", "source", "row_no"]
@@ -77,15 +82,31 @@ def coerce_values(raw: DataFrame, column: str = "mtco2_per_day") -> DataFrame:
                       parse_finite_number(column).alias("value"))
 
 
-def parse_rows(raw: DataFrame) -> DataFrame:
-    """Typed raw rows: parsed date and value; country and sector as read."""
-    return raw.select(
+def parsed_once(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Parse date and value text once per row.
+
+    The regexes are evaluated in one projection, then passed through a
+    one-row generator: Catalyst pushes filters below plain projections by
+    substituting the expressions, which would run every regex again for each
+    predicate on the parsed columns; it cannot push them below a generator.
+    """
+    typed = raw.select(
         *ROW_ID,
         parse_day_first_date("date").alias("date"),
         "country",
         "sector",
-        parse_finite_number("mtco2_per_day").alias("value"),
+        parse_number_text("mtco2_per_day").alias("_number"),
+        *(extra or []),
     )
+    once = typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in typed.columns]))))
+    base = [*ROW_ID, "date", "country", "sector"]
+    extras = typed.columns[len(base) + 1:]
+    return once.select(*base, finite_or_null("_number").alias("value"), *extras)
+
+
+def parse_rows(raw: DataFrame) -> DataFrame:
+    """Typed raw rows: parsed date and value; country and sector as read."""
+    return parsed_once(raw)
 
 
 def is_complete() -> Column:
@@ -148,14 +169,7 @@ def classify_rows(raw: DataFrame, allowlist: DataFrame, keep_text: bool = False)
     ``raw_date`` and ``raw_value``.
     """
     text = [F.col("date").alias("raw_date"), F.col("mtco2_per_day").alias("raw_value")] if keep_text else []
-    parsed = raw.select(
-        *ROW_ID,
-        parse_day_first_date("date").alias("date"),
-        "country",
-        "sector",
-        parse_finite_number("mtco2_per_day").alias("value"),
-        *text,
-    )
+    parsed = parsed_once(raw, text)
     parsed = parsed.withColumn("complete", is_complete())
     names = listed_names(allowlist)
     joined = parsed.join(names, parsed["country"] == names["_listed"], "left")
