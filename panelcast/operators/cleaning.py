@@ -82,6 +82,22 @@ def coerce_values(raw: DataFrame, column: str = "mtco2_per_day") -> DataFrame:
                       parse_finite_number(column).alias("value"))
 
 
+def spread_small_input(raw: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer splits than cores.
+
+    Parsing and the sort-based first-row aggregate are CPU-bound.  A table
+    stored as one large row group is read by a single task, so its whole
+    first stage would run on one core; spreading it once also lets every
+    branch of a multi-output job reuse the same exchange.  An input with at
+    least as many splits as cores (any large table) is left alone, so this
+    never adds a shuffle at scale.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def parsed_once(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Parse date and value text once per row.
 
@@ -90,7 +106,7 @@ def parsed_once(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     substituting the expressions, which would run every regex again for each
     predicate on the parsed columns; it cannot push them below a generator.
     """
-    typed = raw.select(
+    typed = spread_small_input(raw).select(
         *ROW_ID,
         parse_day_first_date("date").alias("date"),
         "country",
@@ -272,6 +288,43 @@ def load_audit_by_file(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
     )
 
 
+def load_groups(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """One pass over the raw rows that yields both the kept rows and the load counts.
+
+    Listed rows are grouped by their key, keeping the first row in file
+    order and the number of rows; incomplete and unlisted rows collapse into
+    one group each (their key columns are NULL).  The partial aggregate
+    reduces every group on the map side, so neither a hot key nor the mass
+    of rejected rows meets in one task whole.  Columns: class, date, country,
+    sector, rows, value, source, landed_at, row_no.
+    """
+    classified = classify_rows(raw, allowlist)
+    listed = F.col("listed")
+    label = F.when(~F.col("complete"), "incomplete").when(~listed, "not_listed").otherwise("listed")
+    first = F.min(F.when(listed, F.struct(*FILE_ORDER, "value"))).alias("_first")
+    grouped = classified.groupBy(
+        label.alias("class"),
+        *[F.when(listed, F.col(c)).alias(c) for c in NATURAL_KEY],
+    ).agg(F.count(F.lit(1)).alias("rows"), first)
+    return grouped.select("class", *NATURAL_KEY, "rows", "_first.value", "_first.source",
+                          "_first.landed_at", "_first.row_no")
+
+
+def audit_from_groups(groups: DataFrame) -> DataFrame:
+    """The one-row load audit from :func:`load_groups` output."""
+    cls = F.col("class")
+    listed = cls == "listed"
+    return groups.agg(
+        F.sum("rows").cast("long").alias("rows_read"),
+        F.coalesce(F.sum(F.when(cls == "incomplete", F.col("rows"))), F.lit(0)).cast("long").alias("rows_incomplete"),
+        F.coalesce(F.sum(F.when(cls == "not_listed", F.col("rows"))), F.lit(0)).cast("long").alias("rows_not_listed"),
+        F.coalesce(F.sum(F.when(listed, F.col("rows") - 1)), F.lit(0)).cast("long").alias("rows_duplicate"),
+        F.count_if(listed).cast("long").alias("rows_loaded"),
+        F.count_distinct(F.when(listed, F.col("country"))).alias("entities"),
+        F.count_distinct(F.when(listed, F.col("date"))).alias("days"),
+    )
+
+
 def load_counts(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Whole-load counts: rows read, incomplete, not listed, listed (one row)."""
     classified = classify_rows(raw, allowlist)

@@ -116,16 +116,17 @@ def assert_constraints(candidate: DataFrame) -> None:
 def load_fact_table(raw: DataFrame, allowlist: DataFrame, table_path: str) -> DataFrame:
     """Clean, check and replace the fact table at ``table_path``; return the one-row audit.
 
+    The raw rows are read once: a single grouped pass yields the kept rows
+    and every count, and is checkpointed (reliably, in the checkpoint
+    folder) so the constraint check, the write and the audit all read it.
     The table is written partitioned by year and range-partitioned by
     (year, country, date), so files hold contiguous, sorted key ranges and a
     rerun on the same input writes the same rows.  Ids are unique by
-    construction (partition index and position), never a hash of the key.  Fails before writing when
-    a constraint is broken.
+    construction (partition index and position), never a hash of the key.
+    Fails before writing when a constraint is broken.
     """
-    spark = raw.sparkSession
-    kept = cl.clean_rows(raw, allowlist).select(*cl.NATURAL_KEY, "value")
-    # Cut the lineage once: the check and the write both read the checkpoint.
-    kept = kept.checkpoint(eager=True)
+    groups = cl.load_groups(raw, allowlist).checkpoint(eager=True)
+    kept = groups.where(F.col("class") == "listed").select(*cl.NATURAL_KEY, "value")
     assert_constraints(kept)
     ordered = (kept.withColumn("year", F.year("date"))
                .repartitionByRange("year", "country", "date")
@@ -134,8 +135,7 @@ def load_fact_table(raw: DataFrame, allowlist: DataFrame, table_path: str) -> Da
     fact = ordered.select(F.monotonically_increasing_id().alias("id"), "date", "country", "sector",
                           F.col("value").alias("mtco2_per_day"), "year")
     fact.write.mode("overwrite").partitionBy("year").parquet(table_path)
-    loaded = spark.read.parquet(table_path).select("date", F.col("country").alias("entity"))
-    return cl.load_audit(cl.load_counts(raw, allowlist), loaded)
+    return cl.audit_from_groups(groups)
 
 
 def load_daily_emissions(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
