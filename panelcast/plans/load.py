@@ -144,18 +144,19 @@ def load_daily_emissions(spark: SparkSession, tables_dir: str, table_path: str |
     return load_fact_table(_raw(spark, tables_dir), _allow(spark, tables_dir), path)
 
 
-def upsert_fact_table(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a cleaned batch (date, country, sector, value) into the fact table by key.
+def upsert_fact_table(fact: DataFrame, batch: DataFrame, max_id: int | None = None) -> DataFrame:
+    """Merge a cleaned batch (date, country, sector, value) into fact rows by key.
 
     Batch rows replace the value of an existing key and keep its id; new keys
-    get ids above every existing id (unique, not dense); keys only in the
-    table keep their row.  One full outer join on the natural key.
+    get ids above ``max_id`` (unique, not dense); keys only in ``fact`` keep
+    their row.  One full outer join on the natural key.
     """
     old = fact.select("id", *cl.NATURAL_KEY, F.col("mtco2_per_day").alias("_old"))
     new = batch.select(*cl.NATURAL_KEY, F.col("value").alias("_new"))
     merged = old.join(new, on=cl.NATURAL_KEY, how="full_outer")
-    # A single scalar aggregate over the id column only.
-    max_id = fact.agg(F.max("id")).first()[0] or 0
+    if max_id is None:
+        # A single scalar aggregate over the id column only.
+        max_id = fact.agg(F.max("id")).first()[0] or 0
     fresh = (merged.where(F.col("id").isNull())
              .select(*cl.NATURAL_KEY, "_new")
              .select((F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("id"), *cl.NATURAL_KEY,
@@ -166,18 +167,27 @@ def upsert_fact_table(fact: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_in_place(spark: SparkSession, table_path: str, raw: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Merge cleaned export rows into the parquet table at ``table_path`` and rewrite it.
+    """Merge cleaned export rows into the year-partitioned fact table at ``table_path``.
 
-    The merge result is checkpointed before the overwrite, because Spark cannot
-    overwrite a path it is still reading.  Rerunning the same batch changes
-    nothing: every key then exists and keeps its id.
+    Only the year partitions the batch touches are read, merged and
+    rewritten (dynamic partition overwrite); other years are untouched.  The
+    merge is checkpointed before the write, because Spark cannot overwrite a
+    path it is still reading.  Rerunning the same batch changes nothing:
+    every key then exists and keeps its id.  Returns the whole table.
     """
-    fact = spark.read.schema(tables.DAILY_EMISSIONS).parquet(table_path)
-    batch = cl.clean_rows(raw, allowlist).select(*cl.NATURAL_KEY, "value")
-    merged = upsert_fact_table(fact, batch).checkpoint(eager=True)
-    (merged.repartitionByRange("country", "date").sortWithinPartitions("country", "date", "sector")
-     .write.mode("overwrite").parquet(table_path))
-    return spark.read.schema(tables.DAILY_EMISSIONS).parquet(table_path)
+    fact = spark.read.parquet(table_path)
+    batch = cl.clean_rows(raw, allowlist).select(*cl.NATURAL_KEY, "value").checkpoint(eager=True)
+    years = [r[0] for r in batch.select(F.year("date")).distinct().collect()]
+    if not years:
+        return spark.read.parquet(table_path).select("id", *cl.NATURAL_KEY, "mtco2_per_day")
+    max_id = fact.agg(F.max("id")).first()[0] or 0
+    touched = fact.where(F.col("year").isin(years))
+    merged = (upsert_fact_table(touched, batch, max_id).withColumn("year", F.year("date"))
+              .checkpoint(eager=True))
+    (merged.repartitionByRange("year", "country", "date").sortWithinPartitions("year", "country", "date", "sector")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(table_path))
+    return spark.read.parquet(table_path).select("id", *cl.NATURAL_KEY, "mtco2_per_day")
 
 
 __all__ = ["PANEL_CSV_SCHEMA", "ConstraintViolation"]

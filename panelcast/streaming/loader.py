@@ -8,10 +8,11 @@ not yet in the target table are appended.  Files are expected to land in
 contains the key.
 
 Exactly once: progress lives in the query's checkpoint, and each batch writes
-its rows into its own ``epoch=<id>`` partition with dynamic partition
-overwrite.  A batch replayed after a failure has the same id, so it replaces
-its own output instead of adding to it, and it ignores its own partition
-when looking for keys already loaded.
+its rows into its own ``year=<y>/epoch=<id>`` partitions with dynamic
+partition overwrite.  A batch replayed after a failure has the same id, so it
+replaces its own output instead of adding to it, and it ignores its own
+partitions when looking for keys already loaded.  That lookup reads only the
+years present in the batch.
 
 ``start_daily_totals`` reads the loaded table as a stream and keeps a
 stateful ``groupBy(entity, date).sum`` in the checkpoint's state store; each
@@ -37,6 +38,7 @@ LOADED_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("landed_at", T.TimestampNTZType()),
     T.StructField("row_no", T.LongType()),
+    T.StructField("year", T.IntegerType()),
     T.StructField("epoch", T.LongType()),
 ])
 
@@ -72,14 +74,23 @@ class FirstRowSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        kept = cl.clean_rows(batch, self.allowlist)
-        if path_exists(spark, self.table_path):
-            loaded = (spark.read.schema(LOADED_SCHEMA).parquet(self.table_path)
-                      .where(F.col("epoch") != epoch_id).select(*cl.NATURAL_KEY))
-            kept = kept.join(loaded, on=cl.NATURAL_KEY, how="left_anti")
-        (kept.withColumn("epoch", F.lit(epoch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(self.table_path))
+        # The batch's kept rows are read twice (their years, then the write),
+        # so they are persisted for the duration of the batch.
+        kept = cl.clean_rows(batch, self.allowlist).withColumn("year", F.year("date")).persist()
+        try:
+            new = kept
+            if path_exists(spark, self.table_path):
+                # Only the years this batch touches are read (partition pruning).
+                years = [r[0] for r in kept.select("year").distinct().collect()]
+                loaded = (spark.read.schema(LOADED_SCHEMA).parquet(self.table_path)
+                          .where(F.col("year").isin(years) & (F.col("epoch") != epoch_id))
+                          .select("year", *cl.NATURAL_KEY))
+                new = kept.join(loaded, on=["year", *cl.NATURAL_KEY], how="left_anti")
+            (new.withColumn("epoch", F.lit(epoch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year", "epoch").parquet(self.table_path))
+        finally:
+            kept.unpersist()
 
 
 def start_loader(spark: SparkSession, landing_dir: str, allowlist: DataFrame, table_path: str,
