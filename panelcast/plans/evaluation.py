@@ -28,7 +28,7 @@ def forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.forecast_table(model_predictions(spark, tables_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 _METRICS_CTE = """
 u AS (SELECT entity, model, actual, prediction - actual AS e FROM model_predictions

@@ -193,7 +193,7 @@ def upsert_in_place(spark: SparkSession, table_path: str, raw: DataFrame, allowl
 __all__ = ["PANEL_CSV_SCHEMA", "ConstraintViolation"]
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 # Parsed export rows: the same date and number rules as the Spark parsers.
 PARSED_CTE = r"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import evaluation as ev
 from panelcast.operators import features as ft
 from panelcast.operators import series as se
+from panelcast.session import run_dir
 from panelcast.sources.tables import read_panel
 
 
@@ -79,24 +80,36 @@ def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.feature_table(_dense(spark, tables_dir), keep_split=True).select("entity", "date", "is_test")
 
 
-def model_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows of eligible entities flagged train or test."""
-    return ft.model_rows(_dense(spark, tables_dir)).select(
-        "entity", "date", "y", "is_filled", *ft.FEATURES[:5], "dayofweek", "month", "is_test")
+TRAINING_COLUMNS = ["entity", "date", "y", "is_filled", *ft.FEATURES[:5], "dayofweek", "month", "is_test"]
 
 
 def write_model_training_rows(rows: DataFrame, path: str) -> None:
-    """Persist the modelling input partitioned by entity, sorted by date in each file."""
+    """Persist the modelling input partitioned by entity, sorted by date in each file.
+
+    One hash exchange on entity puts each entity's rows in one task, so every
+    entity folder gets one sorted file and a fit reads only its own folder.
+    """
     (rows.repartition("entity").sortWithinPartitions("entity", "date")
      .write.mode("overwrite").partitionBy("entity").parquet(path))
 
 
+def model_training_rows(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Feature rows of eligible entities flagged train or test, persisted partitioned by entity.
+
+    Returns the persisted table as read back from ``path`` (by default a
+    fresh folder under the shared folder).
+    """
+    target = path or f"{run_dir(spark, 'model_rows')}/model_training_rows"
+    write_model_training_rows(ft.model_rows(_dense(spark, tables_dir)).select(*TRAINING_COLUMNS), target)
+    return spark.read.parquet(target).select(*TRAINING_COLUMNS)
+
+
 def baseline_forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of naive forecasts (lag_1, lag_7, roll_mean_7) on each eligible entity's test days."""
     return ev.regression_metrics(ev.naive_predictions(ft.model_rows(_dense(spark, tables_dir))))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 # Daily series, calendar and interpolated dense series, as common table expressions.
 DENSE_CTE = """

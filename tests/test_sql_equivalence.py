@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same parquet tables."""
+"""Each job against its equivalent SQL, run by DuckDB over the same parquet tables."""
 
 import datetime as dt
 import math
@@ -108,7 +108,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, name):
+def test_job_matches_equivalent_sql(spark, duck, name):
     con, folder = duck
     job, sql = CASES[name]
     ours = job(spark, folder).toPandas()
