@@ -370,3 +370,34 @@ def approx_load_audit(raw: DataFrame, relative_error: float = 0.02) -> DataFrame
         F.approx_count_distinct("country", relative_error).cast("double").alias("entities_est"),
         F.approx_count_distinct("date", relative_error).cast("double").alias("days_est"),
     )
+
+
+def revision_summary(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """How much later export rows restate keys already delivered, per entity and sector.
+
+    Among complete, allow-listed rows: ``keys`` distinct (date, country,
+    sector); ``later_rows`` rows beyond the first of their key (file order);
+    ``revised_keys`` keys whose later rows carry a different value;
+    ``mean_abs_revision`` and ``max_abs_revision`` the absolute differences of
+    later rows from the kept first value (NULL without later rows).  This is
+    what the first-row-wins load discards.
+
+    The first value per key comes from the map-side reduced first-row
+    aggregate; joining it back (one row per key on the right) and reducing
+    per key again keeps a hot key from being gathered in one task.
+    """
+    listed = classify_rows(raw, allowlist).where(F.col("listed"))
+    first = dedupe_first(listed.select(*NATURAL_KEY, "value", *ROW_ID)).select(
+        *NATURAL_KEY, F.col("value").alias("_first_value"))
+    diff = F.abs(F.col("value") - F.col("_first_value"))
+    per_key = (listed.join(first, on=NATURAL_KEY, how="inner")
+               .groupBy(*NATURAL_KEY)
+               .agg(F.count(F.lit(1)).alias("_rows"), F.sum(diff).alias("_sum"), F.max(diff).alias("_max")))
+    later = F.sum(F.col("_rows") - 1)
+    return per_key.groupBy(F.col("country").alias("entity"), F.col("sector").alias("category")).agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("_max") > 0).alias("revised_keys"),
+        later.cast("long").alias("later_rows"),
+        F.when(later > 0, F.sum("_sum") / later).alias("mean_abs_revision"),
+        F.when(later > 0, F.max("_max")).alias("max_abs_revision"),
+    )

@@ -71,6 +71,11 @@ def load_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.load_audit_by_file(_raw(spark, tables_dir), _allow(spark, tables_dir))
 
 
+def revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and sector: keys restated by later export rows and the size of the restatements."""
+    return cl.revision_summary(_raw(spark, tables_dir), _allow(spark, tables_dir))
+
+
 def approx_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact complete-row count and estimated distinct keys, entities and days."""
     return cl.approx_load_audit(_raw(spark, tables_dir))
@@ -291,3 +296,17 @@ SELECT coalesce(o.date, b.date) AS date, coalesce(o.country, b.country) AS count
 FROM daily_emissions o FULL OUTER JOIN b
   ON o.date = b.date AND o.country = b.country AND o.sector = b.sector
 """
+
+REVISION_SUMMARY_SQL = "WITH " + PARSED_CTE + """,
+kk AS (SELECT pdate, country, sector, value,
+              first_value(value) OVER (PARTITION BY pdate, country, sector
+                                       ORDER BY landed_at, source, row_no) AS fv
+       FROM k),
+per_key AS (SELECT country, sector, pdate, count(*) AS n, sum(abs(value - fv)) AS s, max(abs(value - fv)) AS mx
+            FROM kk GROUP BY 1, 2, 3)
+SELECT country AS entity, sector AS category, count(*) AS keys,
+       count(*) FILTER (WHERE mx > 0) AS revised_keys, CAST(sum(n - 1) AS BIGINT) AS later_rows,
+       CASE WHEN sum(n - 1) > 0 THEN sum(s) / sum(n - 1) END AS mean_abs_revision,
+       CASE WHEN sum(n - 1) > 0 THEN max(mx) END AS max_abs_revision
+FROM per_key GROUP BY 1, 2
+"""

@@ -24,6 +24,7 @@ CASES = {
     "drop_incomplete": (load.drop_incomplete, load.DROP_INCOMPLETE_SQL),
     "clean_emission_rows": (load.clean_emission_rows, load.CLEAN_EMISSION_ROWS_SQL),
     "load_daily_emissions": (load.load_daily_emissions, load.LOAD_DAILY_EMISSIONS_SQL),
+    "revision_summary": (load.revision_summary, load.REVISION_SUMMARY_SQL),
     "entity_totals": (reports.entity_totals, reports.ENTITY_TOTALS_SQL),
     "category_breakdown": (reports.category_breakdown, reports.CATEGORY_BREAKDOWN_SQL),
     "monthly_trend": (reports.monthly_trend, reports.MONTHLY_TREND_SQL),
@@ -120,3 +121,14 @@ def test_job_matches_equivalent_sql(spark, duck, name):
     assert len(a) == len(b)
     bad = [(x, y) for x, y in zip(a, b) if not all(_same(p, q) for p, q in zip(x, y))]
     assert not bad, bad[:3]
+
+
+def test_approximate_audit_within_five_percent(spark, duck):
+    con, folder = duck
+    got = load.approx_load_audit(spark, folder).collect()[0]
+    exact = con.execute("WITH " + load.PARSED_CTE + """
+        SELECT count(*) AS n, count(DISTINCT (pdate, country, sector)) AS k,
+               count(DISTINCT country) AS e, count(DISTINCT pdate) AS d FROM c WHERE complete""").fetchall()[0]
+    assert got["rows_complete"] == exact[0]
+    for est, true in zip((got["keys_est"], got["entities_est"], got["days_est"]), exact[1:]):
+        assert abs(est - true) <= 0.05 * true
