@@ -401,3 +401,25 @@ def revision_summary(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
         F.when(later > 0, F.sum("_sum") / later).alias("mean_abs_revision"),
         F.when(later > 0, F.max("_max")).alias("max_abs_revision"),
     )
+
+
+def delivery_latency(raw: DataFrame) -> DataFrame:
+    """Per delivery (source, landed_at): rows, dated rows, the oldest and newest day held,
+    and how many days after each of them the file landed.
+
+    Days are parsed like the load; rows without a parseable date count in
+    ``rows`` only.  One aggregate per delivery, reduced on the map side.
+    """
+    parsed = parsed_once(raw)
+    landed_day = F.to_date("landed_at")
+    per = parsed.groupBy("source", "landed_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("date").alias("dated_rows"),
+        F.min("date").alias("oldest_day"),
+        F.max("date").alias("newest_day"),
+    )
+    return per.select(
+        "source", "landed_at", "rows", "dated_rows", "oldest_day", "newest_day",
+        F.datediff(landed_day, F.col("newest_day")).alias("days_after_newest"),
+        F.datediff(landed_day, F.col("oldest_day")).alias("days_after_oldest"),
+    )

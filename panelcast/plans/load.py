@@ -76,6 +76,11 @@ def revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.revision_summary(_raw(spark, tables_dir), _allow(spark, tables_dir))
 
 
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: the span of days it holds and how late it landed after them."""
+    return cl.delivery_latency(_raw(spark, tables_dir))
+
+
 def approx_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact complete-row count and estimated distinct keys, entities and days."""
     return cl.approx_load_audit(_raw(spark, tables_dir))
@@ -310,3 +315,11 @@ SELECT country AS entity, sector AS category, count(*) AS keys,
        CASE WHEN sum(n - 1) > 0 THEN max(mx) END AS max_abs_revision
 FROM per_key GROUP BY 1, 2
 """
+
+DELIVERY_LATENCY_SQL = "WITH " + PARSED_CTE + """
+SELECT source, landed_at, count(*) AS rows, count(pdate) AS dated_rows,
+       min(pdate) AS oldest_day, max(pdate) AS newest_day,
+       CAST(datediff('day', max(pdate), CAST(landed_at AS DATE)) AS INTEGER) AS days_after_newest,
+       CAST(datediff('day', min(pdate), CAST(landed_at AS DATE)) AS INTEGER) AS days_after_oldest
+FROM q GROUP BY source, landed_at
+"""

@@ -25,6 +25,7 @@ CASES = {
     "clean_emission_rows": (load.clean_emission_rows, load.CLEAN_EMISSION_ROWS_SQL),
     "load_daily_emissions": (load.load_daily_emissions, load.LOAD_DAILY_EMISSIONS_SQL),
     "revision_summary": (load.revision_summary, load.REVISION_SUMMARY_SQL),
+    "delivery_latency": (load.delivery_latency, load.DELIVERY_LATENCY_SQL),
     "entity_totals": (reports.entity_totals, reports.ENTITY_TOTALS_SQL),
     "category_breakdown": (reports.category_breakdown, reports.CATEGORY_BREAKDOWN_SQL),
     "monthly_trend": (reports.monthly_trend, reports.MONTHLY_TREND_SQL),
