@@ -98,7 +98,7 @@ def spread_small_input(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def parsed_once(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+def parsed_once(raw: DataFrame, extra: list[Column] | None = None, with_id: bool = True) -> DataFrame:
     """Parse date and value text once per row.
 
     The regexes are evaluated in one projection, then passed through a
@@ -106,8 +106,9 @@ def parsed_once(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     substituting the expressions, which would run every regex again for each
     predicate on the parsed columns; it cannot push them below a generator.
     """
+    ids = ROW_ID if with_id else []
     typed = spread_small_input(raw).select(
-        *ROW_ID,
+        *ids,
         parse_day_first_date("date").alias("date"),
         "country",
         "sector",
@@ -115,14 +116,19 @@ def parsed_once(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
         *(extra or []),
     )
     once = typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in typed.columns]))))
-    base = [*ROW_ID, "date", "country", "sector"]
+    base = [*ids, "date", "country", "sector"]
     extras = typed.columns[len(base) + 1:]
     return once.select(*base, finite_or_null("_number").alias("value"), *extras)
 
 
-def parse_rows(raw: DataFrame) -> DataFrame:
-    """Typed raw rows: parsed date and value; country and sector as read."""
-    return parsed_once(raw)
+def parse_rows(raw: DataFrame, with_id: bool = True) -> DataFrame:
+    """Typed raw rows: parsed date and value; country and sector as read.
+
+    Without ``with_id`` the row identity (source, landed_at, row_no) is left
+    out, so jobs that do not need it neither read nor shuffle it.
+    """
+    return parsed_once(raw.select("source", "landed_at", "row_no", "country", "date", "sector", "mtco2_per_day")
+                       if with_id else raw.select("country", "date", "sector", "mtco2_per_day"), with_id=with_id)
 
 
 def is_complete() -> Column:
@@ -362,7 +368,7 @@ def load_audit(counts: DataFrame, loaded_panel: DataFrame) -> DataFrame:
 
 def approx_load_audit(raw: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Exact count of complete rows and HyperLogLog++ estimates of distinct keys, entities, days."""
-    complete = drop_incomplete(parse_rows(raw))
+    complete = drop_incomplete(parse_rows(raw, with_id=False))
     key = F.concat_ws("\u0001", F.col("date").cast("string"), "country", "sector")
     return complete.agg(
         F.count(F.lit(1)).alias("rows_complete"),

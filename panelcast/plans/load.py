@@ -63,7 +63,7 @@ def dedupe_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint violations of the parsed export rows taken as a candidate table."""
-    return cl.check_constraints(cl.parse_rows(_raw(spark, tables_dir)))
+    return cl.check_constraints(cl.parse_rows(_raw(spark, tables_dir), with_id=False))
 
 
 def load_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
