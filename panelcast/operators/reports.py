@@ -266,11 +266,11 @@ def dimension_values(fact: DataFrame) -> DataFrame:
 def run_reports(panel: DataFrame, entity: str | DataFrame) -> dict[str, DataFrame]:
     """The seven named single-entity reports, lazily, by name."""
     return {
-        "country_totals": entity_totals(panel),
-        "sector_breakdown": category_breakdown(panel, entity).drop("entity"),
+        "entity_totals": entity_totals(panel),
+        "category_breakdown": category_breakdown(panel, entity).drop("entity"),
         "monthly_trend": monthly_totals(panel, entity).drop("entity"),
-        "rolling_30d_avg": rolling_average(panel, entity).drop("entity"),
+        "rolling_average": rolling_average(panel, entity).drop("entity"),
         "yearly_change": yearly_change(panel, entity).drop("entity"),
         "weekday_pattern": weekday_pattern(panel, entity).drop("entity"),
-        "top_emission_days": top_days(panel, entity).drop("entity"),
+        "top_days": top_days(panel, entity).drop("entity"),
     }
