@@ -93,20 +93,36 @@ def backtest_all_entities(spark: SparkSession, tables_dir: str,
 
 
 def forecast_target_entity(spark: SparkSession, tables_dir: str, entity: str | None = None,
-                           models: Iterable[str] = fc.DEFAULT_MODELS) -> DataFrame:
+                           models: Iterable[str] = fc.DEFAULT_MODELS, engine: str = "grouped") -> DataFrame:
     """One entity's back-test: stationarity, ARIMA search and forecast, trees, metrics, best model.
 
     Defaults to the entity with the largest total.  One row per model with its
     rounded metrics, whether it is the best, and the ADF statistic and p-value
-    of the entity's whole dense series.
+    of the entity's whole dense series.  ``engine="mllib"`` fits the forest and
+    the booster with Spark MLlib (distributed training of one model) instead
+    of the grouped kernels; ARIMA always uses the grouped kernel.
     """
+    from panelcast.operators.features import model_rows
+    from panelcast.operators.mllib_trees import mllib_tree_predictions
+
+    if engine not in ("grouped", "mllib"):
+        raise ValueError(f"unknown engine {engine!r}")
     panel = read_panel(spark, tables_dir)
     subject = entity if entity is not None else rep.largest_entity(panel)
     dense = se.dense_series(rep.restrict(panel, subject)).checkpoint(eager=True)
     adf = fc.stationarity(dense).select("entity", F.col("statistic").alias("adf_statistic"),
                                         F.col("p_value").alias("adf_p_value"))
-    results = fc.fit_entities(fc.model_input(dense), models=models, explain=False)
-    comparison = ev.model_comparison(fc.predictions(results))
+    models = tuple(models)
+    if engine == "mllib":
+        trees = [m for m in models if m in ("random_forest", "gradient_boosting")]
+        grouped = [m for m in models if m not in trees]
+        predictions = mllib_tree_predictions(model_rows(dense), trees) if trees else None
+        if grouped:
+            extra = fc.predictions(fc.fit_entities(fc.model_input(dense), models=grouped, explain=False))
+            predictions = extra if predictions is None else predictions.unionByName(extra)
+    else:
+        predictions = fc.predictions(fc.fit_entities(fc.model_input(dense), models=models, explain=False))
+    comparison = ev.model_comparison(predictions)
     best = ev.best_model(comparison).select("entity", F.col("model").alias("_best"))
     return (comparison.join(best, on="entity", how="left").join(adf, on="entity", how="left")
             .select("entity", "model", "r2", "rmse", "mae", "mape",
