@@ -8,7 +8,6 @@ exactly the files of their entity.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import evaluation as ev
 from panelcast.operators import features as ft
