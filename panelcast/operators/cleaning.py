@@ -47,8 +47,6 @@ HEADER_NAMES = {
     "mtco2 per day": "value",
 }
 
-REASONS = ["incomplete", "not_listed", "duplicate"]
-
 
 def normalize_columns(raw: DataFrame, header_names: dict[str, str] | None = None,
                       keep_id: Iterable[str] = ROW_ID) -> DataFrame:
@@ -331,41 +329,6 @@ def audit_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Whole-load counts: rows read, incomplete, not listed, listed (one row)."""
-    classified = classify_rows(raw, allowlist)
-    return classified.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~F.col("complete")).alias("rows_incomplete"),
-        F.count_if(F.col("complete") & ~F.col("listed")).alias("rows_not_listed"),
-        F.count_if(F.col("listed")).alias("rows_listed"),
-    )
-
-
-def load_audit(counts: DataFrame, loaded_panel: DataFrame) -> DataFrame:
-    """Combine raw counts with the loaded panel into the one-row load audit.
-
-    ``loaded_panel`` has columns date, entity (and category).  The two inputs
-    are each reduced to one row and then summed through a union, so no join
-    is needed.
-    """
-    zero = F.lit(0).cast("long")
-    left = counts.select(
-        "rows_read", "rows_incomplete", "rows_not_listed", "rows_listed",
-        zero.alias("rows_loaded"), zero.alias("entities"), zero.alias("days"))
-    right = loaded_panel.agg(
-        F.count(F.lit(1)).alias("rows_loaded"),
-        F.count_distinct("entity").alias("entities"),
-        F.count_distinct("date").alias("days"),
-    ).select(zero.alias("rows_read"), zero.alias("rows_incomplete"), zero.alias("rows_not_listed"),
-             zero.alias("rows_listed"), "rows_loaded", "entities", "days")
-    total = left.unionByName(right).agg(*[F.sum(c).cast("long").alias(c) for c in left.columns])
-    return total.select(
-        "rows_read", "rows_incomplete", "rows_not_listed",
-        (F.col("rows_listed") - F.col("rows_loaded")).alias("rows_duplicate"),
-        "rows_loaded", "entities", "days")
-
-
 def approx_load_audit(raw: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Exact count of complete rows and HyperLogLog++ estimates of distinct keys, entities, days."""
     complete = drop_incomplete(parse_rows(raw, with_id=False))
