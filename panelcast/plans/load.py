@@ -127,15 +127,19 @@ def load_fact_table(raw: DataFrame, allowlist: DataFrame, table_path: str) -> Da
     """Clean, check and replace the fact table at ``table_path``; return the one-row audit.
 
     The raw rows are read once: a single grouped pass yields the kept rows
-    and every count, and is checkpointed (reliably, in the checkpoint
-    folder) so the constraint check, the write and the audit all read it.
+    and every count, and is written as a staging table under the shared
+    folder, so the constraint check, the write and the audit all read it
+    (and the lineage back to the raw rows is cut).
     The table is written partitioned by year and range-partitioned by
     (year, country, date), so files hold contiguous, sorted key ranges and a
     rerun on the same input writes the same rows.  Ids are unique by
     construction (partition index and position), never a hash of the key.
     Fails before writing when a constraint is broken.
     """
-    groups = cl.load_groups(raw, allowlist).checkpoint(eager=True)
+    spark = raw.sparkSession
+    staged = f"{run_dir(spark, 'load')}/groups"
+    cl.load_groups(raw, allowlist).write.parquet(staged)
+    groups = spark.read.parquet(staged)
     kept = groups.where(F.col("class") == "listed").select(*cl.NATURAL_KEY, "value")
     assert_constraints(kept)
     ordered = (kept.withColumn("year", F.year("date"))
