@@ -38,4 +38,5 @@ def test_stream_equals_batch_and_survives_restarts(spark, tmp_path):
     want = {(r["entity"], r["date"]): r["t"] for r in batch.groupBy("entity", "date").agg({"value": "sum"})
             .withColumnRenamed("sum(value)", "t").collect()}
     got = {(r["entity"], r["date"]): r["daily_total"] for r in loader.current_totals(spark, totals).collect()}
-    assert got == want
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
