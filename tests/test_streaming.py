@@ -40,3 +40,19 @@ def test_stream_equals_batch_and_survives_restarts(spark, tmp_path):
     got = {(r["entity"], r["date"]): r["daily_total"] for r in loader.current_totals(spark, totals).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_one_file_per_batch_gives_the_same_table(spark, tmp_path):
+    allow = spark.createDataFrame([("A", dt.date(2024, 1, 1), None), ("B", dt.date(2024, 1, 1), None)],
+                                  "country string, added_on date, note string")
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    everything = []
+    for rows in deliveries():
+        everything += rows
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    query = loader.start_loader(spark, landing, allow, table, str(tmp_path / "ck"), max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    batch = cl.clean_panel(spark.createDataFrame(everything, SCHEMA), allow)
+    assert sorted(tuple(r) for r in loader.loaded_panel(spark, table).collect()) == \
+        sorted(tuple(r) for r in batch.collect())
