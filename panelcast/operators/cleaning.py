@@ -421,7 +421,7 @@ def delivery_latency(raw: DataFrame) -> DataFrame:
     Days are parsed like the load; rows without a parseable date count in
     ``rows`` only.  One aggregate per delivery, reduced on the map side.
     """
-    parsed = parsed_once(raw)
+    parsed = parsed_once(raw.select("source", "landed_at", "row_no", "country", "date", "sector", "mtco2_per_day"))
     landed_day = F.to_date("landed_at")
     per = parsed.groupBy("source", "landed_at").agg(
         F.count(F.lit(1)).alias("rows"),
