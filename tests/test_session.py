@@ -12,4 +12,4 @@ def test_run_folders_live_under_the_checkpoint_folder(spark):
 
 def test_table_path_joins_folder_and_name():
     assert table_path("/data/sf1/", "daily_emissions") == "/data/sf1/daily_emissions.parquet"
-    assert table_path("s3a://bucket/x", "orders") == "s3a://bucket/x/orders.parquet"
+    assert table_path("file:///srv/tables", "orders") == "file:///srv/tables/orders.parquet"
