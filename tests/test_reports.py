@@ -93,3 +93,16 @@ def test_dimension_values_positions(spark):
                                  "id bigint, date date, country string, sector string, mtco2_per_day double")
     got = sorted(tuple(r) for r in rep.dimension_values(fact).collect())
     assert got == [("category", "Z", 1), ("category", "a", 2), ("entity", "B", 1), ("entity", "b", 2)]
+
+
+def test_shares_are_null_when_the_total_is_zero(spark):
+    panel = spark.createDataFrame([(dt.date(2024, 1, 1), "Z", "x", 5.0), (dt.date(2024, 1, 1), "Z", "y", -5.0)],
+                                  "date date, entity string, category string, value double")
+    assert {r["category"]: r["pct_of_entity"] for r in rep.category_breakdown(panel).collect()} == \
+        {"x": None, "y": None}
+    assert [r["pct_of_total"] for r in rep.entity_rank_share(panel).collect()] == [None]
+    assert {r["category"]: r["pct_of_month"] for r in rep.category_share_by_entity_month(panel).collect()} == \
+        {"x": None, "y": None}
+    yearly = spark.createDataFrame([(dt.date(2023, 1, 1), "Z", "x", 0.0), (dt.date(2024, 1, 1), "Z", "x", 4.0)],
+                                   "date date, entity string, category string, value double")
+    assert {r["year"]: r["yoy_change_pct"] for r in rep.yearly_change(yearly).collect()} == {2023: None, 2024: None}
