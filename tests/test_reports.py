@@ -106,3 +106,9 @@ def test_shares_are_null_when_the_total_is_zero(spark):
     yearly = spark.createDataFrame([(dt.date(2023, 1, 1), "Z", "x", 0.0), (dt.date(2024, 1, 1), "Z", "x", 4.0)],
                                    "date date, entity string, category string, value double")
     assert {r["year"]: r["yoy_change_pct"] for r in rep.yearly_change(yearly).collect()} == {2023: None, 2024: None}
+
+
+def test_empty_category_list_gives_an_empty_slice(panel):
+    assert rep.slice_panel(panel, "A", []).count() == 0
+    assert rep.slice_panel(panel, "A", ["x"]).count() == 3
+    assert rep.slice_panel(panel, "nobody").count() == 0
