@@ -63,3 +63,17 @@ def test_gap_summary(spark):
                                     ("G", dt.date(2024, 1, 7), 1.0)], "entity string, date date, y double")
     r = se.gap_summary(series).collect()[0]
     assert (r["observed_days"], r["missing_days"], r["longest_gap"], r["eligible"]) == (3, 4, 3, False)
+
+
+def test_single_day_and_gapless_entities(spark):
+    series = spark.createDataFrame([("one", dt.date(2024, 5, 1), 3.0)] +
+                                   [("full", dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0) for i in range(5)],
+                                   "entity string, date date, y double")
+    gaps = {r["entity"]: r for r in se.gap_summary(series).collect()}
+    assert (gaps["one"]["observed_days"], gaps["one"]["missing_days"], gaps["one"]["longest_gap"]) == (1, 0, 0)
+    assert (gaps["full"]["missing_days"], gaps["full"]["longest_gap"]) == (0, 0)
+    elig = {r["entity"]: r for r in ft.eligible_series(series).collect()}
+    assert (elig["one"]["dense_days"], elig["one"]["feature_rows"], elig["one"]["eligible"]) == (1, 0, False)
+    dense = se.interpolate_gaps(series)
+    assert dense.where("entity = 'one'").count() == 1
+    assert ft.feature_table(dense).count() == 0
