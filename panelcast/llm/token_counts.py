@@ -170,11 +170,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         count = transducer(tokenizer_path).count
         return pa.array([compose(row, count) for row in maps.to_pylist()], pa.int64())
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.col("text")
     starts = F.sequence(F.lit(0), F.greatest(F.char_length(text) - 1, F.lit(0)), F.lit(chunk_chars))
-    chunks = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        F.size(starts).alias("n_chunks"),
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    chunks = rows.select(
+        "row", "id", F.size(starts).alias("n_chunks"),
         F.posexplode(F.transform(starts, lambda at: F.substring(text, at + 1, F.lit(chunk_chars)))).alias("at", "chunk"))
     mapped = chunks.select("row", "id", "at", F.octet_length("chunk").cast("bigint").alias("n_bytes"),
                            chunk_maps("chunk", F.col("at") == 0, F.col("at") == F.col("n_chunks") - 1).alias("map"))
