@@ -23,7 +23,7 @@ from panelcast.llm.pieces import Memo, pieces
 from panelcast.session import run_dir
 
 END_ID = 2
-MAX_PIECES = 1_000_000
+MAX_PIECES = 500_000
 MARKS = tuple(",.;:!?")
 SPACE = "\u0120"  # how a byte-level vocabulary writes a leading space
 ROW_GROUP_BYTES = 64 << 20
