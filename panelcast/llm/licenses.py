@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import read
 
 MIN_DICE = 0.8
+MAX_BROADCAST_PAIRS = 100_000
 
 # SPDX identifier and customary notice.
 NOTICES = (
@@ -78,7 +79,9 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, min_dice: float = MIN_DIC
     by_size = templates.withColumn("n_pairs", F.explode(F.sequence(
         F.ceil(n * factor - 1e-9).cast("int"), F.floor(n / factor + 1e-9).cast("int"))))
     by_size = by_size.groupBy("n_pairs").agg(F.collect_set(F.struct("license", "template")).alias("templates"))
-    fewest, most = templates.agg(F.min(n) * factor, F.max(n) / factor).first()
+    fewest, most, total = templates.agg(F.min(n) * factor, F.max(n) / factor, F.sum(n)).first()
+    if (total or 0) <= MAX_BROADCAST_PAIRS:  # larger collections meet the lines in a shuffle
+        by_size = F.broadcast(by_size)
 
     lines = F.array_distinct(F.concat(F.split(text_col, "\n"), F.array(text_col)))
     sized = F.transform(lines, lambda line: F.struct(line.alias("line"), (F.size(F.split(normalised(line), " ")) - 1).alias("n_pairs")))
