@@ -21,6 +21,7 @@ SLOT_BITS = 10
 PRINT_SLOTS = 4
 SLOTS = (8, 32, 128, 512)
 GROUP_DIGESTS = 4
+RANGES_PER_PARTITION = 16
 
 # A line, or the next PARAGRAPH_WORDS words of a long one.
 PARAGRAPH = r"[^\S\n]*+(?:[^\s]++[^\S\n]*+){1,%d}+\n?+" % PARAGRAPH_WORDS
@@ -31,23 +32,31 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
-def _slot(digest: Column, cell: Column, slots: Column) -> Column:
-    """Whether ``digest`` falls into this cell; each of the tables takes its own bits of it."""
-    table = F.floor(cell / slots).cast("int")
-    bits = F.call_function("shiftrightunsigned", digest, table * SLOT_BITS)
-    return bits.bitwiseAND(slots - 1) == cell % slots
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _placed(digest: Column, slots: Column) -> Column:
+    """A digest with its check value and its cells, one in each table by bits of its own."""
+    return F.struct(
+        digest.alias("digest"), F.xxhash64(digest).alias("check"),
+        F.array(*[F.shiftrightunsigned(digest, SLOT_BITS * table).bitwiseAND(slots - 1).cast("int") + table * slots
+                  for table in range(TABLES)]).alias("at"))
+
+
+def _add(cell: Column, one: Column, times: Column) -> Column:
+    return F.struct((cell["n"] + times).alias("n"), cell["digest"].bitwiseXOR(one["digest"]).alias("digest"),
+                    cell["check"].bitwiseXOR(one["check"]).alias("check"))
 
 
 def sketch(keys: Column, slots: Column) -> Column:
     """Cells of a set of digests: ``TABLES`` tables of ``slots`` cells."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("digest"), F.lit(0).cast("bigint").alias("check"))
-    return F.transform(F.sequence(F.lit(0), slots * TABLES - 1), lambda cell: F.aggregate(
-        F.filter(keys, lambda key: _slot(key, cell, slots)), empty, lambda sums, key: _add(sums, key, F.lit(1))))
-
-
-def _add(cell: Column, digest: Column, times: Column) -> Column:
-    return F.struct((cell["n"] + times).alias("n"), cell["digest"].bitwiseXOR(digest).alias("digest"),
-                    cell["check"].bitwiseXOR(F.xxhash64(digest)).alias("check"))
+    return _with(F.transform(keys, lambda key: _placed(key, slots)), lambda placed: F.transform(
+        F.sequence(F.lit(0), slots * TABLES - 1), lambda cell: F.aggregate(
+            F.filter(placed, lambda one: F.array_contains(one["at"], cell)), empty,
+            lambda sums, one: _add(sums, one, F.lit(1)))))
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -57,23 +66,25 @@ def subtract(a: Column, b: Column) -> Column:
         x["check"].bitwiseXOR(y["check"]).alias("check")))
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` worked out once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def peel(cells: Column, slots: Column, rounds: int = 12) -> Column:
     """Number of differing digests recovered, or null if some cells could not be emptied."""
-    def take(state: Column, _: Column) -> Column:
-        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digest"]) == c["check"]))
-        single = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"], c["digest"])))
-        return F.when(F.size(alone) == 0, state).otherwise(_with(single, lambda out: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(out, lambda one: _slot(one["digest"], i, slots)), c,
-                lambda left, one: _add(left, one["digest"], -one["n"]))).alias("cells"),
-            (state["found"] + F.size(out)).alias("found"))))
-
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    def single(cells: Column) -> Column:
+        """Digests alone in a cell, each with the side it is on (1 or -1)."""
+        alone = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digest"]) == c["check"]))
+        once = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
+        return F.transform(once, lambda c: F.struct(c["n"].alias("n"), _placed(c["digest"], slots).alias("one")))
+
+    def state(cells: Column, found: Column) -> Column:
+        return F.struct(cells.alias("cells"), single(cells).alias("out"), found.alias("found"))
+
+    def take(now: Column, _: Column) -> Column:
+        less = F.transform(now["cells"], lambda c, i: F.aggregate(
+            F.filter(now["out"], lambda o: F.array_contains(o["one"]["at"], i)), c,
+            lambda left, o: _add(left, o["one"], -o["n"])))
+        return F.when(F.size(now["out"]) == 0, now).otherwise(
+            _with(less, lambda cells: state(cells, now["found"] + F.size(now["out"]))))
+
+    start = _with(cells, lambda cells: state(cells, F.lit(0)))
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, take, lambda end: F.when(
         ~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["check"] != 0)), end["found"]))
 
@@ -97,10 +108,17 @@ def likeness(a: Column, b: Column) -> Column:
     """
     both = F.size(a) + F.size(b)
     groups = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(both / (2 * GROUP_DIGESTS), F.lit(1.0))))).cast("bigint")
-    of = lambda keys, group: F.filter(keys, lambda key: F.call_function(
-        "shiftrightunsigned", key, F.lit(TABLES * SLOT_BITS)).bitwiseAND(groups - 1) == group)
-    apart = F.aggregate(F.sequence(F.lit(0).cast("bigint"), groups - 1), F.lit(0), lambda sum_, group: sum_ + _with(
-        F.struct(of(a, group).alias("a"), of(b, group).alias("b")), lambda g: differing(g["a"], g["b"])))
+    def dealt(keys: Column, groups: Column) -> Column:
+        return F.transform(keys, lambda key: F.struct(
+            F.shiftrightunsigned(key, TABLES * SLOT_BITS).bitwiseAND(groups - 1).alias("group"), key.alias("digest")))
+
+    def of(keys: Column, group: Column) -> Column:
+        return F.filter(keys, lambda key: key["group"] == group)["digest"]
+
+    parts = _with(groups, lambda n: F.struct(dealt(a, n).alias("a"), dealt(b, n).alias("b"), n.alias("n")))
+    apart = _with(parts, lambda parts: F.aggregate(
+        F.sequence(F.lit(0).cast("bigint"), parts["n"] - 1), F.lit(0), lambda total, group: total + _with(
+            F.struct(of(parts["a"], group).alias("a"), of(parts["b"], group).alias("b")), lambda g: differing(g["a"], g["b"]))))
     return F.when(both == 0, 1.0).otherwise((both - apart) / both)
 
 
@@ -124,7 +142,8 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     range before it, so every row finds its successor inside its own range.
     """
     order = F.coalesce(F.col(id_col), F.lit((1 << 63) - 1))
-    firsts = _ranges(docs, order, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = _ranges(docs, order, RANGES_PER_PARTITION * partitions)
     if not firsts:
         return docs.withColumn("next", F.struct(*columns))
     block = max(1, int(len(firsts) ** 0.5))
@@ -138,6 +157,7 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
                           F.struct(before.alias("to"), F.lit(True).alias("guest")))).otherwise(
         F.array(F.struct(F.col("_range").alias("to"), F.lit(False).alias("guest"))))))
     rows = sent.select(*docs.columns, F.col("_to.to").alias("_range"), F.col("_to.guest").alias("_guest"))
+    rows = rows.repartition(2 * partitions, "_range")  # comparing texts takes far longer than reading them
     following = W.partitionBy("_range").orderBy("_guest", F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)), *columns)
     return rows.withColumn("next", F.lead(F.struct(*columns)).over(following)).where("not _guest").drop("_range", "_guest")
 
