@@ -80,22 +80,6 @@ def coerce_values(raw: DataFrame, column: str = "mtco2_per_day") -> DataFrame:
                       parse_finite_number(column).alias("value"))
 
 
-def spread_small_input(raw: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer splits than cores.
-
-    Parsing and the sort-based first-row aggregate are CPU-bound.  A table
-    stored as one large row group is read by a single task, so its whole
-    first stage would run on one core; spreading it once also lets every
-    branch of a multi-output job reuse the same exchange.  An input with at
-    least as many splits as cores (any large table) is left alone, so this
-    never adds a shuffle at scale.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
-
-
 def parsed_once(raw: DataFrame, extra: list[Column] | None = None, with_id: bool = True) -> DataFrame:
     """Parse date and value text once per row.
 
@@ -105,7 +89,7 @@ def parsed_once(raw: DataFrame, extra: list[Column] | None = None, with_id: bool
     predicate on the parsed columns; it cannot push them below a generator.
     """
     ids = ROW_ID if with_id else []
-    typed = spread_small_input(raw).select(
+    typed = raw.select(
         *ids,
         parse_day_first_date("date").alias("date"),
         "country",

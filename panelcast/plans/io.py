@@ -138,15 +138,15 @@ def read_results(spark: SparkSession, tables_dir: str, results_dir: str | None =
                  name: str = "model_comparison") -> DataFrame:
     """Read a named result table for the dashboard, preferring the all-entity file.
 
-    The comparison tables are first written from the stored predictions
-    (all entities, and the largest entity alone); the reader then takes the
-    all-entity file when it exists, else the single-entity one, else an
-    empty table with the table's schema.
+    Takes the all-entity file of ``results_dir`` when it exists, else the
+    single-entity one, else an empty table with the table's schema; the folder
+    is only read.  Without a folder, the comparison of the stored predictions
+    is exported to a new one first.
     """
     folder = results_dir or run_dir(spark, "results")
-    predictions = tables.model_predictions(spark, tables_dir)
-    comparison = ev.model_comparison(predictions)
-    write_result_csv(comparison, f"{folder}/{name}_all", ["entity", "model"])
+    if results_dir is None:
+        comparison = ev.model_comparison(tables.model_predictions(spark, tables_dir))
+        write_result_csv(comparison, f"{folder}/model_comparison_all", ["entity", "model"])
     return read_result_files(spark, [f"{folder}/{name}_all", f"{folder}/{name}"], COMPARISON_CSV_SCHEMA)
 
 

@@ -9,13 +9,13 @@ so the constraint check and the write do not recompute the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import cleaning as cl
 from panelcast.session import run_dir
 from panelcast.sources import tables
-from panelcast.sources.csv_files import PANEL_CSV_SCHEMA, read_panel_csv, write_panel_csv
+from panelcast.sources.csv_files import write_panel_csv
 
 
 class ConstraintViolation(RuntimeError):
@@ -94,7 +94,7 @@ def quarantine_rejected(raw: DataFrame, allowlist: DataFrame, path: str) -> Data
     """
     rejected = cl.rejected_rows_with_text(raw, allowlist)
     rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    return raw.sparkSession.read.schema(rejected.schema).parquet(path)
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -107,12 +107,15 @@ def rejected_rows(spark: SparkSession, tables_dir: str, quarantine_path: str | N
 def clean_emission_rows(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
     """The valid daily panel, written as a tidy CSV ordered by entity, date and category.
 
-    Returns the CSV read back with the panel schema.
+    Returns the rows as they were cleaned: a CSV cannot tell empty text from
+    missing text, nor hold line breaks safely.
     """
     path = csv_path or f"{run_dir(spark, 'tidy_csv')}/daily_emissions_csv"
-    panel = cl.clean_panel(_raw(spark, tables_dir), _allow(spark, tables_dir))
+    staged = f"{run_dir(spark, 'clean')}/panel"
+    cl.clean_panel(_raw(spark, tables_dir), _allow(spark, tables_dir)).write.parquet(staged)
+    panel = spark.read.parquet(staged)
     write_panel_csv(panel, path)
-    return read_panel_csv(spark, path)
+    return panel
 
 
 def assert_constraints(candidate: DataFrame) -> None:
@@ -132,8 +135,8 @@ def load_fact_table(raw: DataFrame, allowlist: DataFrame, table_path: str) -> Da
     (and the lineage back to the raw rows is cut).
     The table is written partitioned by year and range-partitioned by
     (year, country, date), so files hold contiguous, sorted key ranges and a
-    rerun on the same input writes the same rows.  Ids are unique by
-    construction (partition index and position), never a hash of the key.
+    rerun on the same input writes the same table.  An id is the day's number
+    and the row's position within that day, by country and sector.
     Fails before writing when a constraint is broken.
     """
     spark = raw.sparkSession
@@ -142,11 +145,12 @@ def load_fact_table(raw: DataFrame, allowlist: DataFrame, table_path: str) -> Da
     groups = spark.read.parquet(staged)
     kept = groups.where(F.col("class") == "listed").select(*cl.NATURAL_KEY, "value")
     assert_constraints(kept)
+    position = F.row_number().over(Window.partitionBy("date").orderBy("country", "sector"))
     ordered = (kept.withColumn("year", F.year("date"))
+               .withColumn("id", F.shiftleft(F.unix_date("date").cast("bigint"), 32) + position)
                .repartitionByRange("year", "country", "date")
                .sortWithinPartitions("year", "country", "date", "sector"))
-    # Ids follow the key order: partition index in the high bits, position below.
-    fact = ordered.select(F.monotonically_increasing_id().alias("id"), "date", "country", "sector",
+    fact = ordered.select("id", "date", "country", "sector",
                           F.col("value").alias("mtco2_per_day"), "year")
     fact.write.mode("overwrite").partitionBy("year").parquet(table_path)
     return cl.audit_from_groups(groups)
@@ -204,7 +208,7 @@ def upsert_in_place(spark: SparkSession, table_path: str, raw: DataFrame, allowl
     return spark.read.parquet(table_path).select("id", *cl.NATURAL_KEY, "mtco2_per_day")
 
 
-__all__ = ["PANEL_CSV_SCHEMA", "ConstraintViolation"]
+__all__ = ["ConstraintViolation"]
 
 
 # --- Equivalent SQL (DuckDB) ------------------------------------------------

@@ -108,6 +108,8 @@ def forecast_target_entity(spark: SparkSession, tables_dir: str, entity: str | N
     if engine not in ("grouped", "mllib"):
         raise ValueError(f"unknown engine {engine!r}")
     panel = read_panel(spark, tables_dir)
+    if entity is not None and panel.where(F.col("entity") == entity).isEmpty():
+        raise ValueError(f"no rows for entity {entity!r}")
     subject = entity if entity is not None else rep.largest_entity(panel)
     dense = se.dense_series(rep.restrict(panel, subject)).checkpoint(eager=True)
     adf = fc.stationarity(dense).select("entity", F.col("statistic").alias("adf_statistic"),

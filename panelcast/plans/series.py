@@ -8,6 +8,7 @@ exactly the files of their entity.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators import evaluation as ev
 from panelcast.operators import features as ft
@@ -80,27 +81,30 @@ def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TRAINING_COLUMNS = ["entity", "date", "y", "is_filled", *ft.FEATURES[:5], "dayofweek", "month", "is_test"]
+TRAINING_BUCKETS = 64
 
 
 def write_model_training_rows(rows: DataFrame, path: str) -> None:
-    """Persist the modelling input partitioned by entity, sorted by date in each file.
+    """Persist the modelling input in a fixed number of buckets by entity, sorted by date.
 
-    One hash exchange on entity puts each entity's rows in one task, so every
-    entity folder gets one sorted file and a fit reads only its own folder.
+    All rows of an entity lie in one bucket, and the number of folders does
+    not grow with the entities.
     """
-    (rows.repartition("entity").sortWithinPartitions("entity", "date")
-     .write.mode("overwrite").partitionBy("entity").parquet(path))
+    bucket = F.pmod(F.hash("entity"), F.lit(TRAINING_BUCKETS))
+    (rows.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", "entity", "date")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
 def model_training_rows(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Feature rows of eligible entities flagged train or test, persisted partitioned by entity.
+    """Feature rows of eligible entities flagged train or test, persisted in buckets by entity.
 
     Returns the persisted table as read back from ``path`` (by default a
     fresh folder under the shared folder).
     """
     target = path or f"{run_dir(spark, 'model_rows')}/model_training_rows"
-    write_model_training_rows(ft.model_rows(_dense(spark, tables_dir)).select(*TRAINING_COLUMNS), target)
-    return spark.read.parquet(target).select(*TRAINING_COLUMNS)
+    rows = ft.model_rows(_dense(spark, tables_dir)).select(*TRAINING_COLUMNS)
+    write_model_training_rows(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def baseline_forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ totals are the latest value per (entity, date).
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,12 +70,15 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 class FirstRowSink:
     """``foreachBatch`` function appending each batch's new keys to ``table_path``."""
 
-    def __init__(self, allowlist: DataFrame, table_path: str):
+    def __init__(self, allowlist: DataFrame, table_path: str, stream: str = ""):
+        """``stream`` names the stream's checkpoint: several streams may load one table."""
+        self.first_epoch = crc32(stream.encode()) << 31
         self.allowlist = allowlist
         self.table_path = table_path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        epoch_id += self.first_epoch  # batches of every stream count from 0
         # The batch's kept rows are read twice (their years, then the write),
         # so they are persisted for the duration of the batch.
         kept = cl.clean_rows(batch, self.allowlist).withColumn("year", F.year("date")).persist()
@@ -97,7 +102,7 @@ def start_loader(spark: SparkSession, landing_dir: str, allowlist: DataFrame, ta
                  checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the continuous load of ``landing_dir`` into ``table_path``."""
     return (landing_stream(spark, landing_dir, max_files_per_trigger).writeStream
-            .foreachBatch(FirstRowSink(allowlist, table_path))
+            .foreachBatch(FirstRowSink(allowlist, table_path, checkpoint))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
@@ -112,23 +117,31 @@ def loaded_panel(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 class TotalsSink:
-    """``foreachBatch`` function writing each batch's updated totals to its epoch partition."""
+    """``foreachBatch`` function that sums anew each day a batch touches, from the loaded table.
+
+    Nothing is added up across batches, so rows that are read twice after a
+    restart never count twice.
+    """
 
-    def __init__(self, totals_path: str):
+    def __init__(self, table_path: str, totals_path: str):
+        self.table_path = table_path
         self.totals_path = totals_path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        touched = batch.select("year", "country", "date").distinct()
+        loaded = batch.sparkSession.read.schema(LOADED_SCHEMA).parquet(self.table_path)
+        totals = (loaded.join(touched, ["year", "country", "date"], "left_semi")
+                  .groupBy(F.col("country").alias("entity"), "date").agg(F.sum("value").alias("daily_total")))
+        (totals.withColumn("epoch", F.lit(epoch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.totals_path))
 
 
 def start_daily_totals(spark: SparkSession, table_path: str, totals_path: str, checkpoint: str) -> StreamingQuery:
-    """Maintain per-(entity, date) totals of the loaded table with state in ``checkpoint``."""
+    """Maintain per-(entity, date) totals of the loaded table as rows are added to it."""
     rows = spark.readStream.schema(LOADED_SCHEMA).parquet(table_path)
-    totals = rows.groupBy(F.col("country").alias("entity"), "date").agg(F.sum("value").alias("daily_total"))
-    return (totals.writeStream.outputMode("update")
-            .foreachBatch(TotalsSink(totals_path))
+    return (rows.writeStream
+            .foreachBatch(TotalsSink(table_path, totals_path))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())

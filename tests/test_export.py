@@ -44,7 +44,7 @@ def test_export_writes_eight_tables(spark, tables_dir, tmp_path):
         assert "entity" not in columns(name)
 
 
-def test_dashboard_refresh_uses_predicted_entity(spark, tables_dir, tmp_path):
-    row = io.dashboard_refresh(spark, tables_dir, results_dir=str(tmp_path / "res")).collect()[0]
+def test_dashboard_refresh_uses_predicted_entity(spark, tables_dir):
+    row = io.dashboard_refresh(spark, tables_dir).collect()[0]
     assert row["entity"] == "North" and row["days"] == 140 and row["chart_points"] == 140
     assert row["best_model"] == "RandomForest"

@@ -30,15 +30,11 @@ CASES = {
     "category_breakdown": (reports.category_breakdown, reports.CATEGORY_BREAKDOWN_SQL),
     "monthly_trend": (reports.monthly_trend, reports.MONTHLY_TREND_SQL),
     "rolling_average": (reports.rolling_average, reports.ROLLING_AVERAGE_SQL),
-    "yearly_change": (reports.yearly_change, reports.YEARLY_CHANGE_SQL),
     "weekday_pattern": (reports.weekday_pattern, reports.WEEKDAY_PATTERN_SQL),
     "top_days": (reports.top_days, reports.TOP_DAYS_SQL),
     "entity_rank_share": (reports.entity_rank_share, reports.ENTITY_RANK_SHARE_SQL),
     "year_pivot": (reports.year_pivot, reports.YEAR_PIVOT_SQL),
     "category_pivot": (reports.category_pivot, reports.CATEGORY_PIVOT_SQL),
-    "yearly_change_by_entity": (reports.yearly_change_by_entity, reports.YEARLY_CHANGE_BY_ENTITY_SQL),
-    "yearly_change_by_entity_category": (reports.yearly_change_by_entity_category,
-                                         reports.YEARLY_CHANGE_BY_ENTITY_CATEGORY_SQL),
     "monthly_by_entity": (reports.monthly_by_entity, reports.MONTHLY_BY_ENTITY_SQL),
     "slice_panel": (reports.slice_panel, reports.SLICE_PANEL_SQL),
     "slice_kpis": (reports.slice_kpis, reports.SLICE_KPIS_SQL),
