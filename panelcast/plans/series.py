@@ -104,7 +104,7 @@ def model_training_rows(spark: SparkSession, tables_dir: str, path: str | None =
     target = path or f"{run_dir(spark, 'model_rows')}/model_training_rows"
     rows = ft.model_rows(_dense(spark, tables_dir)).select(*TRAINING_COLUMNS)
     write_model_training_rows(rows, target)
-    return spark.read.schema(rows.schema).parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(*TRAINING_COLUMNS)
 
 
 def baseline_forecast_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
