@@ -28,7 +28,7 @@ MARKS = tuple(",.;:!?")
 SPACE = "\u0120"  # how a byte-level vocabulary writes a leading space
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 1 << 20
-BATCH_ROWS = 1000
+BATCH_ROWS = 200
 
 
 class Encoder:
