@@ -236,7 +236,8 @@ def read_archives(files: DataFrame, path: str) -> DataFrame:
 
     schema = ("file string, offset bigint, gap_bytes bigint, page_id bigint, url string, payload_bytes bigint, "
               "payload_digest string, record_type string, refers_to bigint")
-    return files.select("file").repartition("file").mapInArrow(scan, schema)
+    # A task for each archive: the list is short, so Spark would read all of it in one.
+    return files.select("file").repartition(max(1, files.count())).mapInArrow(scan, schema)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
