@@ -222,57 +222,39 @@ def rejected_rows(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
     kept row are duplicates too, so the rows not listed here are exactly the
     loaded rows.  Columns: source, landed_at, row_no, reason.
     """
-    return _rejections(classify_rows(raw, allowlist), carried=[])
+    return rejections(classify_rows(raw, allowlist))
 
 
-def rejected_rows_with_text(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Rejected rows with their raw text, as written to the quarantine."""
-    classified = classify_rows(raw, allowlist, keep_text=True)
-    return _rejections(classified, carried=["country", "sector", "raw_date", "raw_value"])
+# Columns that a quarantined row keeps as they were read.
+RAW_TEXT = ["country", "sector", "raw_date", "raw_value"]
 
 
-# Rows that cannot match a key are spread over this many join partitions.
-SALT_BUCKETS = 64
+def rejections(classified: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
+    """The rejected ones of :func:`classify_rows`, with their reason and the ``carried`` columns.
 
-
-def _rejections(classified: DataFrame, carried: list[str]) -> DataFrame:
-    """Reasons for every rejected row from one join of all rows against the kept keys.
-
-    Every classified row meets the first-row table in a single left join, so
-    all three reasons come from one pass (one read of the raw rows for the
-    first rows, one for the probe side).  Exact copies of a kept row are
-    counted by a second, filtered pass over the same join.  Rows that are
-    not listed carry NULL keys; a salt taken from their row identity spreads
-    them over the join instead of sending them all to the partition of the
-    NULL key.
+    Incomplete and unlisted rows are taken as they are.  Only listed rows
+    meet the first rows of their keys: at most one per key, so the join never
+    multiplies rows and a hot key can be split.
     """
-    listed = F.col("listed")
-    kept = dedupe_first(classified.where(listed).select(*NATURAL_KEY, "value", *ROW_ID)).select(
-        *[F.col(c).alias(f"_j_{c}") for c in NATURAL_KEY], F.lit(0).alias("_j_salt"),
-        *[F.col(c).alias(f"_k_{c}") for c in ROW_ID])
-    salt = F.when(listed, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*ROW_ID), F.lit(SALT_BUCKETS)).cast("int") + 1)
-    probe = classified.select(*ROW_ID, *carried, "complete", "listed",
-                              *[F.when(listed, F.col(c)).alias(f"_j_{c}") for c in NATURAL_KEY],
-                              salt.alias("_j_salt"))
-    # At most one row per key on the right: the join never multiplies rows,
-    # and a hot key on the left is split by adaptive skew-join handling.
-    keys = [f"_j_{c}" for c in NATURAL_KEY] + ["_j_salt"]
-    joined = probe.join(kept, on=keys, how="left")
+    carried = list(carried)
+    listed = classified.where(F.col("listed"))
+    dropped = classified.where(~F.col("listed")).select(
+        *ROW_ID, *carried, F.when(F.col("complete"), "not_listed").otherwise("incomplete").alias("reason"))
+    kept = dedupe_first(listed.select(*NATURAL_KEY, "value", *ROW_ID)).select(
+        *NATURAL_KEY, *[F.col(c).alias(f"_k_{c}") for c in ROW_ID])
+    joined = listed.select(*{c: None for c in [*ROW_ID, *NATURAL_KEY, *carried]}).join(kept, on=NATURAL_KEY)
     is_kept_id = ((F.col("source") == F.col("_k_source")) & (F.col("landed_at") == F.col("_k_landed_at"))
                   & (F.col("row_no") == F.col("_k_row_no")))
-    reason = (F.when(~F.col("complete"), "incomplete").when(~listed, "not_listed")
-              .when(~is_kept_id, "duplicate"))
-    single = joined.select(*ROW_ID, *carried, reason.alias("reason")).where(F.col("reason").isNotNull())
+    later = joined.where(~is_kept_id).select(*ROW_ID, *carried, F.lit("duplicate").alias("reason"))
     # Exact copies of the kept row: all but one are duplicates.  They are
     # counted with a partial aggregate, so a large group of copies is never
     # gathered whole.
-    copies = (joined.where(listed & is_kept_id).groupBy(*ROW_ID, *carried).count()
+    copies = (joined.where(is_kept_id).groupBy(*ROW_ID, *carried).count()
               .where(F.col("count") > 1)
               .select(*ROW_ID, *carried,
                       F.explode(F.array_repeat(F.lit("duplicate"), (F.col("count") - 1).cast("int")))
                       .alias("reason")))
-    return single.unionByName(copies)
+    return dropped.unionByName(later).unionByName(copies)
 
 
 def load_audit_by_file(raw: DataFrame, allowlist: DataFrame) -> DataFrame:

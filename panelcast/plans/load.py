@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import cleaning as cl
+from panelcast.operators import reconciliation as rc
 from panelcast.session import run_dir
 from panelcast.sources import tables
 from panelcast.sources.csv_files import write_panel_csv
@@ -81,6 +82,17 @@ def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.delivery_latency(_raw(spark, tables_dir))
 
 
+def near_miss_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country spellings the load discards although the allow-list holds the same name."""
+    return rc.near_miss_names(_raw(spark, tables_dir), _allow(spark, tables_dir))
+
+
+def reconcile_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key on which the fact table and the cleaned exports disagree."""
+    expected = cl.clean_panel(_raw(spark, tables_dir), _allow(spark, tables_dir))
+    return rc.reconcile_panels(expected, tables.read_panel(spark, tables_dir))
+
+
 def approx_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact complete-row count and estimated distinct keys, entities and days."""
     return cl.approx_load_audit(_raw(spark, tables_dir))
@@ -89,12 +101,17 @@ def approx_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rejected(raw: DataFrame, allowlist: DataFrame, path: str) -> DataFrame:
     """Write rejected rows with their raw text and reason to ``path``; return them.
 
-    The returned frame reads the quarantine back, so callers see exactly what
-    was written.
+    The raw rows are read and classified once, into a staging table.  The
+    returned frame reads the quarantine back, so callers see exactly what was
+    written.
     """
-    rejected = cl.rejected_rows_with_text(raw, allowlist)
+    spark = raw.sparkSession
+    staged = f"{run_dir(spark, 'classified')}/rows"
+    classified = cl.classify_rows(raw, allowlist, keep_text=True)
+    classified.write.parquet(staged)
+    rejected = cl.rejections(spark.read.schema(classified.schema).parquet(staged), carried=cl.RAW_TEXT)
     rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return raw.sparkSession.read.schema(rejected.schema).parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -18,6 +18,12 @@ from panelcast.operators import evaluation as ev
 from panelcast.operators import forecasting as fc
 from panelcast.operators import reports as rep
 from panelcast.operators import series as se
+from panelcast.operators.features import eligible_series, model_rows
+from panelcast.operators.linear_forecast import linear_lag_predictions
+from panelcast.operators.mllib_trees import mllib_tree_predictions, mllib_trees
+from panelcast.plans.series import TRAINING_COLUMNS, model_training_rows
+from panelcast.session import run_dir
+from panelcast.sources.csv_files import write_result_csv
 from panelcast.sources.tables import read_panel
 
 
@@ -102,9 +108,6 @@ def forecast_target_entity(spark: SparkSession, tables_dir: str, entity: str | N
     the booster with Spark MLlib (distributed training of one model) instead
     of the grouped kernels; ARIMA always uses the grouped kernel.
     """
-    from panelcast.operators.features import model_rows
-    from panelcast.operators.mllib_trees import mllib_tree_predictions
-
     if engine not in ("grouped", "mllib"):
         raise ValueError(f"unknown engine {engine!r}")
     panel = read_panel(spark, tables_dir)
@@ -130,3 +133,49 @@ def forecast_target_entity(spark: SparkSession, tables_dir: str, entity: str | N
             .select("entity", "model", "r2", "rmse", "mae", "mape",
                     F.coalesce(F.col("model") == F.col("_best"), F.lit(False)).alias("is_best"),
                     "adf_statistic", "adf_p_value"))
+
+
+def linear_lag_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of a line through yesterday's and last week's total, per eligible entity."""
+    return linear_lag_predictions(model_rows(_dense(spark, tables_dir)))
+
+
+def _tree_backtest(rows: DataFrame, folder: str, digits: int) -> DataFrame:
+    """Fit both tree models on stored ``rows``; write predictions, scores and importance under ``folder``."""
+    spark = rows.sparkSession
+    predictions, importance = mllib_trees(rows)
+    predictions.write.parquet(f"{folder}/predictions")
+    stored = spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")
+    write_result_csv(ev.model_comparison(stored, digits), f"{folder}/model_comparison", ["entity", "model"])
+    write_result_csv(importance, f"{folder}/feature_importance", [F.desc("importance"), "feature"])
+    return stored
+
+
+def pooled_tree_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One forest and one booster over all eligible entities; predictions of every hold-out day.
+
+    Beside the predictions, ``out_dir`` (by default a fresh folder under the
+    shared folder) receives the metrics per entity and model and the forest's
+    feature importance.
+    """
+    return _tree_backtest(model_training_rows(spark, tables_dir), out_dir or run_dir(spark, "pooled_trees"), 4)
+
+
+def target_tree_forecast(spark: SparkSession, tables_dir: str, entity: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Forest and booster of one entity, trained on its own history; predictions of its hold-out days.
+
+    Defaults to the eligible entity with the largest total.  Raises on an
+    entity without rows; one with too short a history gives no predictions.
+    Metrics and feature importance are written under ``out_dir``.
+    """
+    panel = read_panel(spark, tables_dir)
+    if entity is not None and panel.where(F.col("entity") == entity).isEmpty():
+        raise ValueError(f"no rows for entity {entity!r}")
+    if entity is None:
+        eligible = eligible_series(se.daily_series(panel)).where("eligible").select("entity")
+        entity = rep.largest_entity(rep.restrict(panel, eligible))
+    folder = out_dir or run_dir(spark, "target_trees")
+    rows = model_rows(se.dense_series(rep.restrict(panel, entity))).select(*TRAINING_COLUMNS)
+    rows.write.parquet(f"{folder}/model_rows")
+    return _tree_backtest(spark.read.schema(rows.schema).parquet(f"{folder}/model_rows"), folder, 3)
