@@ -27,16 +27,27 @@ RANGES_PER_PARTITION = 16
 PARAGRAPH = r"[^\S\n]*+(?:[^\s]++[^\S\n]*+){1,%d}+\n?+" % PARAGRAPH_WORDS
 
 
-def digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the paragraphs of a text, long ones in parts."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
-
-
 def _with(value: Column, use) -> Column:
     """``use(value)`` with ``value`` worked out once."""
     return F.transform(F.array(value), use)[0]
 
 
+def numbered(keys: Column) -> Column:
+    """A set with as many elements as ``keys``: each key digested with the number of equal ones before it."""
+    def of_runs(keys: Column) -> Column:
+        starts = F.array_compact(F.transform(keys, lambda key, i: F.when(~key.eqNullSafe(F.get(keys, i - 1)), i)))
+        return _with(starts, lambda starts: F.flatten(F.transform(starts, lambda start, run: F.transform(
+            F.sequence(F.lit(0), F.coalesce(F.get(starts, run + 1), F.size(keys)) - start - 1),
+            lambda n: F.xxhash64(F.get(keys, start), n)))))
+
+    return _with(F.sort_array(keys), of_runs)
+
+
+def digests(text: Column) -> Column:
+    """64-bit digests of the paragraphs of a text, long ones in parts; every repeat has a digest of its own."""
+    return numbered(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+
+
 def _placed(digest: Column, slots: Column) -> Column:
     """A digest with its check value and its cells, one in each table by bits of its own."""
     return F.struct(

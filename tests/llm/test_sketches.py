@@ -47,8 +47,15 @@ def test_versions(spark):
 
 def test_whole_text_is_digested_and_odd_rows(spark):
     one = spark.createDataFrame([("a b " * 40 + "\n\nc\n", )], "text string").select(F.size(digests(F.col("text")))).first()[0]
-    assert one == 3
+    assert one == 6
     odd = spark.createDataFrame([(None, "x y"), (1, "a"), (1, "a"), (1, "b")], "doc_id long, text string")
     assert len(compare_versions(odd).collect()) == 4
     assert compare_versions(odd.limit(0)).collect() == []
     assert compare_versions(odd.limit(0).union(odd.where("text = 'b'"))).first().near_next == 1
+
+
+def test_repeated_paragraphs_count_each_time(spark):
+    texts = [("a\n" * 9 + "b\n", "a\n" * 9 + "c\n", 0.9), ("a\n" * 6 + "b\n" * 2, "b\n" * 2 + "a\n" * 2, 2 / 3), ("", "a\n", 0.0)]
+    frame = spark.createDataFrame(texts, "a string, b string, want double")
+    for r in frame.select("want", likeness(digests(F.col("a")), digests(F.col("b"))).alias("got")).collect():
+        assert abs(r.got - r.want) < 1e-12
