@@ -1,7 +1,7 @@
 """WARC archives: writing pages with revisit records, and a reader that salvages damage.
 
-Archives are gzip members, one per record, in files of bounded size.  The
-reader checks every record (gzip checksum, header, length, digest).  Where a
+Archives are written as gzip members, one per record, in files of bounded size;
+members read may hold any number of records.  The reader checks every record (gzip checksum, header, length, digest).  Where a
 check fails it searches for the next gzip member or version line that starts a
 valid record, goes on from there and reports the bytes it had to leave out.
 """
@@ -50,41 +50,65 @@ def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _parse(data: bytes, offset: int) -> tuple[Record, int]:
-    """The record at the start of ``data`` and its length with the two line ends after it."""
-    head, gap, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.split(b"\r\n")
-    if not gap or not version.startswith(VERSION):
+def _parse(data: bytes, offset: int, start: int = 0) -> tuple[Record, int]:
+    """The record at ``start`` of ``data`` and the place after it and the two line ends that follow."""
+    end = data.find(b"\r\n\r\n", start) if data.startswith(VERSION, start) else -1
+    if end < 0:
         raise Damaged("no record header")
-    named = [line.partition(b":") for line in lines]
+    named = [line.partition(b":") for line in data[start:end].split(b"\r\n")[1:]]
     fields = {name.decode("latin-1").strip().lower(): value.decode("utf-8", "replace").strip() for name, _, value in named}
     if not fields.get("content-length", "").isdigit():
         raise Damaged("no content length")
-    length = int(fields["content-length"])
-    if rest[length:length + 4] != b"\r\n\r\n":
+    first, last = end + 4, end + 4 + int(fields["content-length"])
+    if data[last:last + 4] != b"\r\n\r\n":
         raise Damaged("the block is cut or longer than stated")
-    block = rest[:length]
+    block = data[first:last]
     if "warc-block-digest" in fields and fields["warc-block-digest"] != _digest(block):
         raise Damaged("the block has another digest")
-    return Record(offset, fields, block), len(head) + length + 8
+    return Record(offset, fields, block), last + 4
 
 
-def _member(source, offset: int) -> tuple[Record, int]:
-    """The record of the gzip member at ``offset`` and the offset after it."""
-    unzip, data, at = zlib.decompressobj(31), [], offset
+def _before_damage(source, offset: int, damaged: int) -> tuple[bytes, int]:
+    """What the member at ``offset`` holds up to an error in the part read at ``damaged``, and where the error is."""
+    unzip, data = zlib.decompressobj(31), []
+    for at in range(offset, damaged, READ_BYTES):
+        data.append(unzip.decompress(source.read_at(READ_BYTES, at)))
     try:
-        while not unzip.eof:
-            part = source.read_at(READ_BYTES, at)
-            if not part:
-                raise Damaged("the member is cut")
+        for byte in source.read_at(READ_BYTES, damaged):
+            data.append(unzip.decompress(bytes([byte])))
+            damaged += 1
+    except zlib.error:
+        pass
+    return b"".join(data), damaged
+
+
+def _member(source, offset: int) -> tuple[list[Record], bool, int | None, int]:
+    """Records of the gzip member at ``offset``, whether they are all of it, the offset after it, and how far it was read.
+
+    A member that is cut or damaged has no known end.  Records of a cut one
+    count if more of it follows them, those of a damaged one if they have a
+    digest.
+    """
+    unzip, parts, at, damaged = zlib.decompressobj(31), [], offset, False
+    try:
+        while not unzip.eof and (part := source.read_at(READ_BYTES, at)):
+            parts.append(unzip.decompress(part))
             at += len(part)
-            data.append(unzip.decompress(part))
-    except zlib.error as error:
-        raise Damaged(str(error)) from error
-    record, length = _parse(whole := b"".join(data), offset)
-    if length != len(whole):
-        raise Damaged("more than one record in a member")
-    return record, at - len(unzip.unused_data)
+        data = b"".join(parts)
+    except zlib.error:
+        (data, at), damaged = _before_damage(source, offset, at), True
+    records, complete, start = [], unzip.eof and not damaged and bool(data), 0
+    following = at - len(unzip.unused_data) if unzip.eof and not damaged else None
+    while 0 <= start < len(data):
+        try:
+            record, after = _parse(data, offset, start)
+        except Damaged:
+            complete, start = False, data.find(VERSION, start + 1)
+            continue
+        if following is not None or ("warc-block-digest" in record.fields if damaged else after < len(data)):
+            records.append(record)
+        start = after
+    return records, complete, following, at
 
 
 def _plain(source, offset: int) -> tuple[Record, int]:
@@ -98,11 +122,12 @@ def _plain(source, offset: int) -> tuple[Record, int]:
     return record, offset + size
 
 
-def _next_start(source, offset: int) -> int:
-    """Where the next member or version line may start, or the end of the file."""
+def _next_start(source, offset: int, plain_from: int) -> int:
+    """Where the next member, or from ``plain_from`` on the next version line, may start, or the end of the file."""
     while part := source.read_at(READ_BYTES, offset):
-        if found := _START.search(part):
-            return offset + found.start()
+        for found in _START.finditer(part):
+            if found[0] == MEMBER or offset + found.start() >= plain_from:
+                return offset + found.start()
         if len(part) < READ_BYTES:
             break
         offset += len(part) - len(VERSION) + 1
@@ -110,26 +135,30 @@ def _next_start(source, offset: int) -> int:
 
 
 def salvage(source) -> Iterator[Record | tuple[int, int]]:
-    """Valid records of a seekable archive in file order, and (start, end) of every byte gap."""
+    """Valid records of a seekable archive in file order, and (start, end) of every byte gap.
+
+    Records of one gzip member share its offset.  If part of a member is left
+    out, the gap starts where the member does and follows its valid records.
+    """
     offset, gap, end = 0, None, source.size()
     while offset < end:
-        try:
-            start = source.read_at(len(VERSION), offset)
-            if start.startswith(MEMBER):
-                record, following = _member(source, offset)
-            elif start == VERSION:
+        records, complete, following, reached = [], False, None, 0
+        start = source.read_at(len(VERSION), offset)
+        if start.startswith(MEMBER):
+            records, complete, following, reached = _member(source, offset)
+        elif start == VERSION:
+            try:
                 record, following = _plain(source, offset)
-            else:
-                raise Damaged("no record starts here")
-        except Damaged:
-            gap = offset if gap is None else gap
-            offset = _next_start(source, offset + 1)
-            continue
-        if gap is not None:
+                records, complete = [record], True
+            except Damaged:
+                pass
+        if records and gap is not None:
             yield gap, offset
             gap = None
-        yield record
-        offset = following
+        yield from records
+        if not complete and gap is None:
+            gap = offset
+        offset = _next_start(source, offset + 1, reached if records else 0) if following is None else following
     if gap is not None:
         yield gap, end
 

@@ -43,6 +43,21 @@ def test_junk_cut_end_and_empty_file():
     assert read(b"nothing here") == [(0, 12)]
 
 
+def test_members_of_many_records():
+    plain = [gzip.decompress(m) for m in members()]
+    whole = gzip.compress(b"".join(plain), mtime=0)
+    assert read(whole + members(1)[0]) == [*map(page, range(6)), page(0)]
+    broken = plain[2].replace(b"C" * 9, b"D" * 9, 1)  # made-up damage inside an intact member
+    mixed = gzip.compress(b"".join([*plain[:2], broken, *plain[3:]]), mtime=0)
+    assert read(mixed + members(1)[0]) == [page(0), page(1), page(3), page(4), page(5), (0, len(mixed)), page(0)]
+    stored = gzip.compress(b"".join(plain), 0, mtime=0)
+    cut = stored[:len(stored) * 5 // 12]
+    assert read(cut) == [page(0), page(1), (0, len(cut))]
+    damaged = bytearray(stored)
+    damaged[len(stored) // 2 + 1000] ^= 255  # made-up damage
+    assert read(bytes(damaged)) == [page(0), page(1), page(2), page(4), page(5), (0, len(damaged))]
+
+
 def test_pages_round_trip(spark):
     same, small = "é" * 600, "s" * 999
     rows = [(1, "http://a", same), (5, "u\r\nrl", same), (3, None, same), (2, "b", small), (4, "b", small), (6, "c", None),
