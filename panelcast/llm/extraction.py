@@ -34,16 +34,21 @@ comments consent contentinfo cookie cookies discussion disqus feedback footer fo
 navigation newsletter notice notices pager pagination paywall popup promo promoted promotion recommended related replies
 responses search share sharing sidebar signup skyscraper social sponsor sponsored subscribe subscription tags toolbar
 widget""".split())
+# Those of them that mark what readers wrote, however long it is.
+REPLY_WORDS = frozenset("comment comments discussion disqus replies responses".split())
+# Elements that may stand in a page's head; anything else starts its body.
+HEAD_CONTENT = frozenset("base html link meta noscript script style template title".split())
 _WORDS = re.compile(r"[a-z]+")
 
 
 class Node:
     """An element that holds blocks of text."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "links", "chars")
+    __slots__ = ("tag", "parent", "dropped", "marks", "in_article", "points", "links", "chars")
 
-    def __init__(self, tag: str, parent: "Node | None", dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: "Node | None", dropped: bool, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.marks = tag, parent, dropped, marks
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.points, self.links, self.chars = 0.0, 0, 0
 
     def score(self) -> float:
@@ -80,16 +85,22 @@ class PageTree(HTMLParser):
             self.at = node.parent
 
     def handle_starttag(self, tag, attrs):
+        if self.at.tag == "head" and tag not in HEAD_CONTENT:
+            self._close({"head"})
         if tag == "br":
             self.text.append(" ")
         if tag in VOID and tag != "hr":
             return
         named = {name: (value or "").lower() for name, value in attrs}
-        side = tag in DROPPED or (tag not in ("html", "body", "main", "article") or "comment" in named.get("class", "")) and bool(
-            SIDE_WORDS.intersection(_WORDS.findall(" ".join(named.get(a, "") for a in ("class", "id", "role")))))
-        side = side or "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
+        marks = SIDE_WORDS.intersection(_WORDS.findall(" ".join(named.get(a, "") for a in ("class", "id", "role"))))
+        if tag in ("html", "body", "main") or tag == "article" and "comment" not in named.get("class", ""):
+            marks = frozenset()
+        elif self.at.in_article:  # an article's own header holds its headline
+            marks -= {"header"}
+        side = tag in DROPPED or "hidden" in named or named.get("aria-hidden") == "true" or (
+            "display:none" in named.get("style", "").replace(" ", ""))
         if tag not in BLOCKS and tag not in DROPPED:
-            if self.hidden or side:
+            if self.hidden or side or marks:
                 self.hidden.append(tag)
             self.links += tag == "a"
             return
@@ -101,12 +112,8 @@ class PageTree(HTMLParser):
             self._close({"p"} | (HEADINGS if tag in HEADINGS else set()), BLOCKS - {"p"} - HEADINGS)
         if tag in CLOSES:
             self._close(CLOSES[tag], frozenset({"ul", "ol", "dl", "table"}))
-        if tag == "header" and not side:  # a page's header, unless it heads the article
-            node = self.at
-            while node is not None and node.tag not in ("article", "main"):
-                node = node.parent
-            side = node is None
-        self.at = Node(tag, self.at, self.at.dropped or side)
+        side = side or tag == "header" and not self.at.in_article  # a page's header, unless it heads the article
+        self.at = Node(tag, self.at, self.at.dropped or side, marks)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -125,6 +132,8 @@ class PageTree(HTMLParser):
             self.links = max(0, self.links - 1)
 
     def handle_data(self, data):
+        if self.at.tag == "head" and not self.hidden and data.strip():
+            self._close({"head"})
         if self.at.dropped or self.hidden:
             return
         self.text.append(data)
@@ -136,6 +145,44 @@ class PageTree(HTMLParser):
         self._end_block()
 
 
+def _without_sides(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """Blocks outside the elements whose names mark them as surroundings.
+
+    A marked element stays if it holds a main element, an article longer than
+    all that lies outside marked elements, or, unless readers wrote it, most of
+    the text: its name then tells of the page's layout.
+    """
+    held: dict[Node, int] = {}
+    marked: list[bool] = []
+    outside = total = 0
+    for node, text, links in blocks:
+        own, side = len(text) - links, False
+        while node is not None:
+            held[node] = held.get(node, 0) + own
+            side = side or bool(node.marks)
+            node = node.parent
+        marked.append(side)
+        total += own
+        outside += own * (not side)
+    if not any(marked):
+        return blocks
+    kept: set[Node] = set()
+    for node, chars in held.items():
+        if node.tag == "main" or node.tag == "article" and not node.marks and chars > outside:
+            while node is not None and node not in kept:
+                kept.add(node)
+                node = node.parent
+        elif node.marks and not node.marks & REPLY_WORDS and 2 * chars > total:
+            kept.add(node)
+
+    def is_side(node: Node | None) -> bool:
+        while node is not None and (not node.marks or node in kept):
+            node = node.parent
+        return node is not None
+
+    return [block for block, side in zip(blocks, marked) if not side or not is_side(block[0])]
+
+
 def _article(blocks: list[tuple[Node, str, int]]) -> list[Node]:
     """The best container and the siblings that belong to it."""
     scored: dict[Node, None] = {}
@@ -165,10 +212,11 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.close()
-    if not tree.blocks:
+    blocks = _without_sides(tree.blocks)
+    if not blocks:
         return ""
-    article = _article(tree.blocks)
-    return "\n\n".join(text for node, text, _ in tree.blocks if any(map(node.within, article)))
+    article = _article(blocks)
+    return "\n\n".join(text for node, text, _ in blocks if any(map(node.within, article)))
 
 
 def extract(html: Column) -> Column:

@@ -28,6 +28,19 @@ def test_container_without_an_article_element():
     assert blocks(html) == ["Title", LONG, LONG, "End"]
 
 
+def test_names_that_tell_of_the_layout():
+    side = f"<div class='sidebar'><p>{LONG}</p></div><div id='comments'><p>{LONG} A reader.</p></div>"
+    article = f"<header class='entry-header'><h1>Title</h1></header><p>{LONG}</p><p>{LONG}</p>"
+    assert blocks(f"<body><div class='content has-sidebar'><article>{article}</article>{side}</div></body>") == ["Title", LONG, LONG]
+    assert blocks(f"<div class='content has-sidebar'><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>{side}</div>") == [LONG] * 3
+
+
+def test_head_without_an_end_tag():
+    for start in ("<body>", "", "<div>"):
+        assert blocks(f"<html><head><title>T</title><meta charset=utf-8>{start}<p>{LONG}</p>") == [LONG]
+    assert blocks(f"<head><title>T</title>{LONG}") == [LONG]
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<script>x") == ""
     assert main_text("plain text") == "plain text"
