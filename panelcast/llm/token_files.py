@@ -11,76 +11,124 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read, with_workers
-from panelcast.llm.pieces import Memo, pieces
 from panelcast.session import run_dir
 
 END_ID = 2
-MAX_PIECES = 500_000
-MARKS = tuple(",.;:!?")
 SPACE = "\u0120"  # how a byte-level vocabulary writes a leading space
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 1 << 20
-BATCH_ROWS = 200
+BATCH_BYTES = 8 << 20
+MARKS = ",.;:!?"
+RANGE_BITS = 33  # rows of one partition are numbered in the lower bits
+WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
+
+
+def _gather(data: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``data``, which has ``counts`` items each, in the order of ``codes``, and where each ends."""
+    starts, lengths = np.cumsum(counts) - counts, counts[codes]
+    ends = np.cumsum(lengths)
+    return data[np.repeat(starts[codes] - ends + lengths, lengths) + np.arange(ends[-1])], ends
 
 
 class Encoder:
-    """Token ids of texts; pieces that texts repeat are encoded once."""
+    """Token ids of whole batches of texts; a piece that texts repeat is encoded once.
+
+    A byte-level tokenizer starts a new word at a space, unless that space
+    stands inside a longer run of white space.  Texts are therefore split at
+    spaces, and only texts with such runs are encoded as a whole.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ids: dict[str, bytes] = {}
-        self.starts = Memo(self._whole, MAX_PIECES // 10)
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        self.marks = {mark: self._ids(mark).tobytes() for mark in MARKS}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new pieces in one call, as one text with a space before each."""
-        if len(self.ids) + 2 * len(new) > MAX_PIECES:
-            self.ids.clear()
-        marked = {piece for piece in new if piece[-1:] in MARKS and piece[:-1].isalpha()}
-        single = (new - marked) | {piece[:-1] for piece in marked}
-        plain = [piece for piece in single if piece and not piece[-1].isspace() and " " not in piece]
-        if plain:
-            ids = self._ids(" " + " ".join(plain))
-            starts = np.flatnonzero(self.after_space[ids]).tolist()
-            data = ids.tobytes()
-            for piece, start, end in zip(plain, starts, [*starts[1:], len(ids)], strict=True):
-                self.ids[piece] = data[4 * start:4 * end]
-        for piece in single.difference(plain):
-            self.ids[piece] = self._ids(" " + piece).tobytes()
-        for piece in marked:  # a mark after a word is a token of its own
-            self.ids[piece] = self.ids[piece[:-1]] + self.marks[piece[-1]]
-
-    def encode(self, texts: list[str], end: bytes = b"") -> list[bytes]:
-        """Little-endian 32-bit ids of each text, then ``end``."""
-        cut = [None if any(map(text.__contains__, self.special)) else pieces(text) for text in texts]
-        rest = set().union(*[one[1] for one in cut if one])
-        self._learn(rest.difference(self.ids))
-        if not rest <= self.ids.keys():  # the memory was emptied meanwhile
-            self._learn(rest.difference(self.ids))
-        known = self.ids.__getitem__
-        return [b"".join((self.starts[one[0]], *map(known, one[1]), end)) if one
-                else self._whole(text) + end for one, text in zip(cut, texts)]
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+        self.marks = self._each(list(MARKS))
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts one after the other, and how many each has."""
+        ids = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _words(self, pieces: pa.Array, plain: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_each``, with a space before every piece; plain ones go through the tokenizer as one text, first."""
+        words, others = pieces.filter(plain), pieces.filter(pc.invert(plain))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        ids, _ = self._each([" " + joined] if len(words) else [])
+        starts = np.flatnonzero(self.after_space[ids])
+        if len(starts) != len(words):
+            raise ValueError("the tokenizer does not start a word at every space")
+        data, counts = self._each([" " + other for other in others.to_pylist()])
+        return np.concatenate([ids, data]), np.concatenate([np.diff(starts, append=len(ids)), counts])
+
+    def _after_spaces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_each``, with a space before every piece; a mark behind a letter is a token of its own."""
+        marked = pc.match_substring_regex(pieces, rf"\pL[{MARKS}]\z")
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
+        plain = pc.invert(pc.match_substring_regex(stems.dictionary, rf"\A(?:{WHITE}|\z)|{WHITE}\z"))
+        data, counts = self._words(stems.dictionary, plain)
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        mark = pc.index_in(pc.utf8_slice_codeunits(pieces, -1), pa.array(list(MARKS))).fill_null(0).to_numpy()
+        parts = np.stack([place[stems.indices.to_numpy()],
+                          np.where(marked.to_numpy(zero_copy_only=False), len(counts) + mark, len(counts) + len(MARKS))], axis=1)
+        data, ends = _gather(np.concatenate([data, self.marks[0]]), np.concatenate([counts, self.marks[1], [0]]), parts.ravel())
+        return data, np.diff(ends[1::2], prepend=0)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each closed by ``end_id``, and where each text ends among them."""
+        split = pc.split_pattern(texts, " ")
+        first, values = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py(), split.flatten()
+        coded = values.dictionary_encode()
+        pieces, codes = coded.dictionary, coded.indices.to_numpy().copy()
+        opens, closes = (pc.match_substring_regex(pieces, pattern).to_numpy(zero_copy_only=False)
+                         for pattern in (rf"\A(?:{WHITE}|\z)", rf"(?:\A|{WHITE})\z"))
+        inside = opens[codes] & np.concatenate([[False], closes[codes[:-1]]])
+        inside[first] = False
+        whole = np.unique(np.searchsorted(first, np.flatnonzero(inside), "right") - 1)
+
+        begins = values.take(pa.array(first)).dictionary_encode()
+        parts = [self._after_spaces(pieces), self._each(begins.dictionary.to_pylist()),
+                 self._each(texts.take(pa.array(whole)).to_pylist()), (np.array([end_id], np.int32), np.ones(1, np.int64))]
+        data, counts = map(np.concatenate, zip(*parts))
+
+        # Each text becomes a row of references into ``data``: its pieces, or itself, then the end.
+        codes[first] = len(pieces) + begins.indices.to_numpy()
+        codes[first[whole]] = len(pieces) + len(begins.dictionary) + np.arange(len(whole))
+        sizes = np.diff(first, append=len(codes))
+        if len(whole):
+            skipped = np.zeros(len(first), bool)
+            skipped[whole] = True
+            kept = ~np.repeat(skipped, sizes)
+            kept[first] = True
+            codes, sizes = codes[kept], np.where(skipped, 1, sizes)
+        ids, ends = _gather(data, counts, np.insert(codes, np.cumsum(sizes), len(counts) - 1))
+        return ids, ends[np.cumsum(sizes + 1) - 1]
+
+
+def batches(texts: pa.Array, most: int = BATCH_BYTES):
+    """Slices of ``texts`` of at most ``most`` bytes, or of one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield texts.slice(start, end - start)
+        start = end
 
 
 @lru_cache(maxsize=2)
@@ -93,24 +141,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
                       text_col: str = "text", end_id: int = END_ID, keep: tuple[str, ...] = ()) -> None:
     """Encode every whole text and write the ids to ``path`` in ascending id order.
 
-    Columns: the id, ``n_tokens``, ``part`` (rank of the file's id range) and
-    ``ids``, plus the columns named in ``keep``.  ``end_id`` closes every
+    Columns: the id, ``place`` (rank of the file's id range, then of the row in
+    it) and ``ids``, plus the columns named in ``keep``.  ``end_id`` closes every
     document, so a null or empty text gives that id alone.  Rows with a null id
     come first; repeated rows are written each time they occur.
     """
 
     @F.arrow_udf("array<int>")
     def token_ids(text: pa.Array) -> pa.Array:
-        worker, end, data = encoder(tokenizer_path), np.int32(end_id).tobytes(), []
-        texts = text.to_pylist()
-        for start in range(0, len(texts), BATCH_ROWS):
-            data += worker.encode(texts[start:start + BATCH_ROWS], end)
-        ends = np.cumsum([0, *map(len, data)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(data), np.int32)))
+        ids, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        for part in batches(text):
+            own, upto = encoder(tokenizer_path).encode(part, end_id)
+            ids.append(own)
+            ends.append(ends[-1][-1] + upto)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(ids)))
 
     rows = docs.select(F.col(id_col), *keep, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     ordered = rows.repartitionByRange(id_col).sortWithinPartitions(id_col)
-    encoded = ordered.select(id_col, *keep, F.spark_partition_id().alias("part"), token_ids("_text").alias("ids"))
+    encoded = ordered.select(id_col, *keep, F.monotonically_increasing_id().alias("place"), token_ids("_text").alias("ids"))
     (encoded.write.option("parquet.enable.dictionary", "true")
      .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)
      .option("compression", "zstd").parquet(path))
@@ -131,11 +179,11 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
         return pa.StructArray.from_arrays([pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())],
                                           ["n_tokens", "ids_crc32"])
 
-    rows = spark.read.parquet(path).select(id_col, "part", checksum("ids").alias("read")).select(
-        id_col, "part", "read.*").checkpoint()
+    rows = spark.read.parquet(path).select(id_col, "place", checksum("ids").alias("read")).select(
+        id_col, "place", F.shiftright("place", RANGE_BITS).alias("part"), "read.*").checkpoint()
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("part", (F.sum("total").over(W.orderBy("part")) - F.col("total")).alias("before"))
-    inside = F.sum("n_tokens").over(W.partitionBy("part").orderBy(id_col).rowsBetween(W.unboundedPreceding, 0))
+    inside = F.sum("n_tokens").over(W.partitionBy("part").orderBy("place").rowsBetween(W.unboundedPreceding, 0))
     return rows.withColumn("inside", inside - F.col("n_tokens")).join(before, "part").select(
         id_col, (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
