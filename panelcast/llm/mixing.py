@@ -115,10 +115,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("words").cast("int")), "")
     text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(cut)
     row = F.col("row").withField("text", text)
-    mixed = copies.select(row.alias("row"), "words", "size").select("row.*", (F.col("words") < F.col("size")).alias("_cut"))
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.when(F.col("_cut"), F.char_length("text")).otherwise(F.col("n_chars")))
-    return mixed.drop("_cut")
+        length = F.char_length(text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("words") < F.col("size"), length).otherwise(F.col("row.n_chars")))
+    return copies.select(row.alias("row")).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,22 +137,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its component holds no other id.
     """
     prints = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("print")).checkpoint()
-    links = near_fingerprints(prints, "print", max_bits)
-    roots = connected_components(links, "a", "b").withColumnRenamed("node", "print")
-    smallest = prints.groupBy("print").agg(F.min("id").alias("id")).join(roots, "print", "left").withColumn(
-        "component", F.coalesce("component", "print"))
-    names = smallest.groupBy("component").agg(F.min("id").alias("component_id"))
+    smallest = _with_components(prints, F.min("id"), max_bits)
+    names = smallest.groupBy("component").agg(F.min("first").alias("component_id"))
     named = smallest.select("print", "component").join(names, "component").select("print", "component_id")
     return prints.join(named, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the row with the smallest id of each near-duplicate component, all columns."""
-    groups = near_duplicates(docs, id_col, text_col)
-    name = fresh_name(docs, "kept")
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias(name)).distinct()
-    return docs.join(kept, docs[id_col] == kept[name], "left_semi")
+def _with_components(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Each distinct ``print`` with its ``component`` and the ``first`` of its rows."""
+    roots = connected_components(near_fingerprints(prints, "print", max_bits), "a", "b").withColumnRenamed("node", "print")
+    return prints.groupBy("print").agg(first.alias("first")).join(roots, "print", "left").withColumn(
+        "component", F.coalesce("component", "print"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one row of each near-duplicate component, with all its columns.
+
+    That is the row with the smallest id; rows without an id come after all
+    others, and equal ids are told apart by their texts.  So every component
+    keeps exactly one row, also where ids are null or repeated.
+    """
+    text_key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    rows = docs.select(F.col(id_col).alias("id"), text_key.alias("text_key"),
+                       fingerprint(F.col(text_col), shingle).alias("print")).checkpoint()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key"))
+    chosen = _with_components(rows, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    id_name, key_name = fresh_name(docs, "kept_id"), fresh_name(docs, "kept_key")
+    chosen = chosen.select(F.col("first.id").alias(id_name), F.col("first.text_key").alias(key_name))
+    kept = docs.join(chosen, F.col(id_col).eqNullSafe(F.col(id_name)) & (text_key == F.col(key_name)), "left_semi")
+    if rows.groupBy("id", "text_key").count().where("count > 1").isEmpty():
+        return kept
+    return kept.withColumn(key_name, text_key).dropDuplicates([id_col, key_name]).drop(key_name)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from panelcast.llm.common import fresh_name, read, with_workers, words
 HASH_BITS = 20
 STEM_BYTES = 5
 MAX_EXAMPLES = 12_000
+UNKNOWN = float(np.nextafter(0.5, 0))
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,9 @@ def scorer(weights: DataFrame):
     """Function from a text column to its toxicity, 0 to 1.
 
     Brings the non-zero weights, at most one per hash value, to the executors.
-    Null and empty texts get the score of a text without telling words.
+    Null and empty texts get the score of a text without telling words.  Where
+    no weight speaks for or against a text, as after learning from no example,
+    its score is the largest below one half: nothing is toxic without evidence.
     """
     rows = weights.collect()
     model = weights.sparkSession.sparkContext.broadcast(
@@ -106,7 +109,8 @@ def scorer(weights: DataFrame):
         for text in texts:
             found = features(text.as_py())
             sums.append(dense[np.unique(found[dense[found] != 0])].sum())
-        return pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
+        sums = np.clip(sums, -30, 30)
+        return pa.array(np.where(sums == 0, UNKNOWN, 1 / (1 + np.exp(-sums))))
 
     def of(text: Column) -> Column:
         return score(text.cast("binary"))

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from panelcast.llm.mixing import mix, mixed_documents
 
 
@@ -43,14 +45,15 @@ def test_targets_and_taken(spark):
 
 def test_documents_carry_the_words_taken(spark):
     rows = [(i, "ab"[i % 2], f"t{i}  one\ttwo\nthree " * (i % 5), 1) for i in range(40)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars int")
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars int").withColumn("_cut", F.lit("x"))
     want = {r.doc_id: r.taken for r in mix(docs).collect() if r.taken}
     out = mixed_documents(docs)
     assert out.columns == docs.columns
     got, text = {}, {r[0]: r[2] for r in rows}
     for r in out.collect():
         got[r.doc_id] = got.get(r.doc_id, 0) + len(r.text.split())
-        assert text[r.doc_id].startswith(r.text)
+        assert text[r.doc_id].startswith(r.text) and r["_cut"] == "x"
+        assert r.n_chars == (1 if r.text == text[r.doc_id] else len(r.text))
     assert got == want
 
 

@@ -79,3 +79,13 @@ def test_chain_is_one_component(spark):
 
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    one, two, three = ("%s river stone bridge lantern orchard" % w for w in ("alpha", "beta", "gamma"))
+    rows = [(None, one, "a"), (7, two, "b"), (7, two, "c"), (7, three, "d"), (None, two, "e"), (None, "", "f"), (None, None, "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert got == sorted([(0, one), (7, two), (7, three), (0, "")])
