@@ -125,7 +125,7 @@ def fit(vectors: DataFrame, col: str, components: int = COMPONENTS) -> Whitening
     def scatter(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            lists = batch.column(0)
+            lists = batch.column(0).drop_null()
             lengths, ends = np.asarray(lists.value_lengths()), np.cumsum(np.asarray(lists.value_lengths()))
             values = lists.flatten().to_numpy()
             for d in np.unique(lengths).tolist():
@@ -140,7 +140,7 @@ def fit(vectors: DataFrame, col: str, components: int = COMPONENTS) -> Whitening
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(i), d)), pa.array(i), pa.array(j), pa.array([str(v) for v in cross[i, j]])], ["d", "i", "j", "total"])
 
-    distinct = vectors.where(F.col(col).isNotNull()).select(col).distinct()
+    distinct = vectors.select(col).distinct()
     sums = distinct.mapInArrow(scatter, "d bigint, i bigint, j bigint, total string").groupBy("d", "i", "j").agg(
         F.sum(F.col("total").cast("decimal(38,0)")).alias("total")).collect()
     counts = {row.d: int(row.total) for row in sums if row.i == row.j == 0}
@@ -197,7 +197,7 @@ def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit(rows.select(quantised(F.col("embedding")).alias("x")), "x")
     if model is None:
         return rows.limit(0).selectExpr("vec_id", "0 component", "0L n", "0L deviation", "0D whitened", "0D explained", "0D identity_error")
-    found = rows.select("vec_id", whiten(F.col("embedding"), model).alias("found")).where("found is not null")
+    found = rows.select("vec_id", whiten(F.col("embedding"), model).alias("found"))
     explained = F.array(*[F.lit(float(share)) for share in model.explained])
     return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
