@@ -22,6 +22,9 @@ EMISSION_ROWS = T.StructType([
     T.StructField("mtco2_per_day", T.StringType()),
 ])
 
+# The same rows as a continuous load meets them, with the time each could first be read.
+DELIVERY_ROWS = T.StructType([*EMISSION_ROWS.fields, T.StructField("seen_at", T.TimestampNTZType())])
+
 # The loaded fact table: one row per (date, country, sector).
 DAILY_EMISSIONS = T.StructType([
     T.StructField("id", T.LongType()),
@@ -64,6 +67,7 @@ PREDICTIONS = MODEL_PREDICTIONS
 
 SCHEMAS = {
     "emission_rows": EMISSION_ROWS,
+    "delivery_rows": DELIVERY_ROWS,
     "daily_emissions": DAILY_EMISSIONS,
     "entity_allowlist": ENTITY_ALLOWLIST,
     "model_predictions": MODEL_PREDICTIONS,
@@ -80,6 +84,10 @@ def emission_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "emission_rows")
 
 
+def delivery_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "delivery_rows")
+
+
 def daily_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "daily_emissions")
 

@@ -1,30 +1,32 @@
 """Continuous loading of export rows as files land, and running daily totals.
 
 ``start_loader`` reads landing files (parquet with the raw export schema) as a
-stream.  Each micro-batch is cleaned exactly like the batch load (parse,
-drop incomplete, allow-list, first row per key in file order) and only keys
-not yet in the target table are appended.  Files are expected to land in
-``landed_at`` order, so a key's first row is always in the first batch that
-contains the key.
+stream.  Each micro-batch is cleaned like the batch load (parse, drop
+incomplete, allow-list) and reduced to the first row per key in file order.
+Files may appear in any order, and a delivery may be split over batches: a row
+that comes earlier in file order than the one loaded for its key replaces it,
+however late it is seen.
+
+The loaded table is a log of such decisions.  A batch reads the current rows of
+the months it touches and appends only keys that are new or change; readers take
+the first row of each key over all appended ones.  "First" does not depend on
+the order of appending, so neither batching nor restarts can change the result.
 
 Exactly once: progress lives in the query's checkpoint, and each batch writes
-its rows into its own ``year=<y>/epoch=<id>`` partitions with dynamic
+its rows into its own ``month=<yyyy-MM>/epoch=<id>`` partitions with dynamic
 partition overwrite.  A batch replayed after a failure has the same id, so it
 replaces its own output instead of adding to it, and it ignores its own
-partitions when looking for keys already loaded.  That lookup reads only the
-years present in the batch.
+partitions when looking for keys already loaded.
 
-``start_daily_totals`` reads the loaded table as a stream and keeps a
-stateful ``groupBy(entity, date).sum`` in the checkpoint's state store; each
-batch writes the updated totals into its epoch partition, and the current
-totals are the latest value per (entity, date).
+``start_daily_totals`` reads the loaded table as a stream and sums anew each
+day whose rows changed; the current totals are the latest per (entity, date).
 """
 
 from __future__ import annotations
 
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +42,9 @@ LOADED_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("landed_at", T.TimestampNTZType()),
     T.StructField("row_no", T.LongType()),
-    T.StructField("year", T.IntegerType()),
+    T.StructField("seen_at", T.TimestampNTZType()),
+    T.StructField("first_seen_at", T.TimestampNTZType()),
+    T.StructField("month", T.StringType()),
     T.StructField("epoch", T.LongType()),
 ])
 
@@ -59,61 +63,84 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export rows of the files landing in ``landing_dir``, as a stream."""
-    reader = spark.readStream.schema(EMISSION_ROWS)
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                   seen: str | None = None) -> DataFrame:
+    """Export rows of the files landing in ``landing_dir``, as a stream.
+
+    ``seen`` names a further timestamp column of the files: when a row could first be read.
+    """
+    reader = spark.readStream.schema(T.StructType(
+        EMISSION_ROWS.fields + [T.StructField(c, T.TimestampNTZType()) for c in [seen] if c]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
 
 
+def _first_rows(rows: DataFrame, first_seen: Column) -> DataFrame:
+    """The first row of each key in file order, and when any row of the key was first seen."""
+    first = F.min(F.struct(*cl.FILE_ORDER, "value", "seen_at")).alias("first")
+    return rows.groupBy("month", *cl.NATURAL_KEY).agg(first, F.min(first_seen).alias("first_seen_at"))
+
+
 class FirstRowSink:
-    """``foreachBatch`` function appending each batch's new keys to ``table_path``."""
+    """``foreachBatch`` function appending each batch's new and restated keys to ``table_path``."""
 
-    def __init__(self, allowlist: DataFrame, table_path: str, stream: str = ""):
+    def __init__(self, allowlist: DataFrame, table_path: str, stream: str = "", seen: str | None = None):
         """``stream`` names the stream's checkpoint: several streams may load one table."""
         self.first_epoch = crc32(stream.encode()) << 31
         self.allowlist = allowlist
         self.table_path = table_path
+        self.seen = seen or "landed_at"
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         epoch_id += self.first_epoch  # batches of every stream count from 0
-        # The batch's kept rows are read twice (their years, then the write),
+        parsed = cl.parsed_once(batch, [F.col(self.seen).alias("seen_at")])
+        listed = cl.keep_allowlisted(cl.drop_incomplete(parsed), self.allowlist)
+        # The batch's first rows are read twice (their months, then the write),
         # so they are persisted for the duration of the batch.
-        kept = cl.clean_rows(batch, self.allowlist).withColumn("year", F.year("date")).persist()
+        new = _first_rows(listed.withColumn("month", F.date_format("date", "yyyy-MM")), F.col("seen_at")).persist()
         try:
-            new = kept
+            changed = new
             if path_exists(spark, self.table_path):
-                # Only the years this batch touches are read (partition pruning).
-                years = [r[0] for r in kept.select("year").distinct().collect()]
-                loaded = (spark.read.schema(LOADED_SCHEMA).parquet(self.table_path)
-                          .where(F.col("year").isin(years) & (F.col("epoch") != epoch_id))
-                          .select("year", *cl.NATURAL_KEY))
-                new = kept.join(loaded, on=["year", *cl.NATURAL_KEY], how="left_anti")
-            (new.withColumn("epoch", F.lit(epoch_id).cast("long"))
+                # Only the months this batch touches are read (partition pruning).
+                months = [r[0] for r in new.select("month").distinct().collect()]
+                loaded = spark.read.schema(LOADED_SCHEMA).parquet(self.table_path).where(
+                    F.col("month").isin(months) & (F.col("epoch") != epoch_id))
+                known = _first_rows(loaded, F.col("first_seen_at")).select(
+                    "month", *cl.NATURAL_KEY, F.col("first").alias("known"), F.col("first_seen_at").alias("known_seen_at"))
+                changed = new.join(known, ["month", *cl.NATURAL_KEY], "left").where(
+                    "known is null or first < known or first_seen_at < known_seen_at").select(
+                    "month", *cl.NATURAL_KEY, F.least("first", "known").alias("first"),
+                    F.least("first_seen_at", "known_seen_at").alias("first_seen_at"))
+            (changed.select(*cl.NATURAL_KEY, "first.*", "first_seen_at", "month", F.lit(epoch_id).cast("long").alias("epoch"))
+             .repartitionByRange("month", "country")  # few files a month
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("year", "epoch").parquet(self.table_path))
+             .partitionBy("month", "epoch").parquet(self.table_path))
         finally:
-            kept.unpersist()
+            new.unpersist()
 
 
 def start_loader(spark: SparkSession, landing_dir: str, allowlist: DataFrame, table_path: str,
-                 checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 checkpoint: str, max_files_per_trigger: int | None = None, seen: str | None = None) -> StreamingQuery:
     """Start the continuous load of ``landing_dir`` into ``table_path``."""
-    return (landing_stream(spark, landing_dir, max_files_per_trigger).writeStream
-            .foreachBatch(FirstRowSink(allowlist, table_path, checkpoint))
+    return (landing_stream(spark, landing_dir, max_files_per_trigger, seen).writeStream
+            .foreachBatch(FirstRowSink(allowlist, table_path, checkpoint, seen))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
 def loaded_panel(spark: SparkSession, table_path: str) -> DataFrame:
-    """The loaded table as a panel (date, entity, category, value)."""
+    """The loaded table as a panel (date, entity, category, value) with ``restated``.
+
+    A row is restated if another row of its key had been seen before it.
+    """
     if not path_exists(spark, table_path):
-        return spark.createDataFrame([], "date date, entity string, category string, value double")
-    return (spark.read.schema(LOADED_SCHEMA).parquet(table_path)
-            .select("date", F.col("country").alias("entity"), F.col("sector").alias("category"), "value"))
+        return spark.createDataFrame([], "date date, entity string, category string, value double, restated boolean")
+    rows = _first_rows(spark.read.schema(LOADED_SCHEMA).parquet(table_path), F.col("first_seen_at"))
+    return rows.select("date", F.col("country").alias("entity"), F.col("sector").alias("category"),
+                       F.col("first.value").alias("value"), (F.col("first_seen_at") < F.col("first.seen_at")).alias("restated"))
 
 
 class TotalsSink:
@@ -128,10 +155,17 @@ class TotalsSink:
         self.totals_path = totals_path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("year", "country", "date").distinct()
-        loaded = batch.sparkSession.read.schema(LOADED_SCHEMA).parquet(self.table_path)
-        totals = (loaded.join(touched, ["year", "country", "date"], "left_semi")
-                  .groupBy(F.col("country").alias("entity"), "date").agg(F.sum("value").alias("daily_total")))
+        touched = batch.select("month", "country", "date").distinct().persist()
+        try:
+            months = [r[0] for r in touched.select("month").distinct().collect()]
+            loaded = batch.sparkSession.read.schema(LOADED_SCHEMA).parquet(self.table_path).where(F.col("month").isin(months))
+            first = _first_rows(loaded.join(touched, ["month", "country", "date"], "left_semi"), F.col("first_seen_at"))
+            totals = first.groupBy(F.col("country").alias("entity"), "date").agg(F.sum("first.value").alias("daily_total"))
+            self._write(totals, epoch_id)
+        finally:
+            touched.unpersist()
+
+    def _write(self, totals: DataFrame, epoch_id: int) -> None:
         (totals.withColumn("epoch", F.lit(epoch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.totals_path))

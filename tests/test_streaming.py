@@ -33,7 +33,7 @@ def test_stream_equals_batch_and_survives_restarts(spark, tmp_path):
     # Running again with nothing new changes nothing.
     loader.start_loader(spark, landing, allow, table, str(tmp_path / "ck_load")).awaitTermination()
     batch = cl.clean_panel(spark.createDataFrame(everything, SCHEMA), allow)
-    streamed = loader.loaded_panel(spark, table)
+    streamed = loader.loaded_panel(spark, table).drop("restated")
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
     want = {(r["entity"], r["date"]): r["t"] for r in batch.groupBy("entity", "date").agg({"value": "sum"})
             .withColumnRenamed("sum(value)", "t").collect()}
@@ -54,5 +54,32 @@ def test_one_file_per_batch_gives_the_same_table(spark, tmp_path):
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
     batch = cl.clean_panel(spark.createDataFrame(everything, SCHEMA), allow)
-    assert sorted(tuple(r) for r in loader.loaded_panel(spark, table).collect()) == \
+    assert sorted(tuple(r) for r in loader.loaded_panel(spark, table).drop("restated").collect()) == \
         sorted(tuple(r) for r in batch.collect())
+
+
+def test_earlier_rows_win_however_late_they_are_seen(spark, tmp_path):
+    allow = spark.createDataFrame([("A", dt.date(2024, 1, 1), None)], "country string, added_on date, note string")
+    first, second = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    seen = [dt.datetime(2024, 3, day) for day in range(1, 5)]
+    waves = [  # one delivery split over two waves, its later rows first; another seen before an earlier one
+        [("f2", 9, second, "A", "01/01/2024", "x", "900", seen[0]), ("f2", 8, second, "A", "02/01/2024", "x", "8", seen[0])],
+        [("f2", 2, second, "A", "01/01/2024", "x", "200", seen[1]), ("f2", 10, second, "A", "02/01/2024", "x", "9", seen[1])],
+        [("f1", 5, first, "A", "03/01/2024", "x", "3", seen[2])],
+        [("f1", 4, first, "A", "02/01/2024", "x", "8", seen[3]), ("f2", 3, second, "A", "03/01/2024", "x", "7", seen[3])],
+    ]
+    landing, table, totals = (str(tmp_path / name) for name in ("landing", "table", "totals"))
+    after = []
+    for rows in waves:
+        spark.createDataFrame(rows, SCHEMA + ", seen_at timestamp_ntz").write.mode("append").parquet(landing)
+        for _ in range(2):  # the second start finds nothing new
+            loader.start_loader(spark, landing, allow, table, str(tmp_path / "ck"), seen="seen_at").awaitTermination()
+        loader.start_daily_totals(spark, table, totals, str(tmp_path / "ck_totals")).awaitTermination()
+        after.append({r.date.day: (r.value, r.restated) for r in loader.loaded_panel(spark, table).collect()})
+    assert after == [
+        {1: (900.0, False), 2: (8.0, False)},
+        {1: (200.0, True), 2: (8.0, False)},
+        {1: (200.0, True), 2: (8.0, False), 3: (3.0, False)},
+        {1: (200.0, True), 2: (8.0, True), 3: (3.0, False)},
+    ]
+    assert {r.date.day: r.daily_total for r in loader.current_totals(spark, totals).collect()} == {1: 200.0, 2: 8.0, 3: 3.0}
