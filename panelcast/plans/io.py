@@ -17,13 +17,14 @@ from panelcast.operators import cleaning as cl
 from panelcast.operators import evaluation as ev
 from panelcast.operators import forecasting as fc
 from panelcast.operators import reports as rep
+from panelcast.operators.dashboard import dashboard_points
 from panelcast.plans.models import backtest_results
 from panelcast.session import run_dir
 from panelcast.sources import tables
-from panelcast.sources.csv_files import read_results as read_result_files
-from panelcast.sources.csv_files import write_result_csv
+from panelcast.sources.csv_files import write_panel_csv
 from panelcast.sources.jdbc import round_trip
-from panelcast.sources.workbooks import decode_workbooks, raw_rows, skipped_files
+from panelcast.sources.results import RESULT_TABLES, read_result, write_result
+from panelcast.sources.workbooks import decode_workbooks, raw_rows, read_binary_files, skipped_files
 
 
 def _largest(panel: DataFrame) -> str | None:
@@ -56,6 +57,44 @@ def workbooks_to_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbook_panel(raw_rows(decode_workbooks(tables.workbook_files(spark, tables_dir))))
 
 
+def ingest_workbook_folder(spark: SparkSession, folder: str, csv_path: str | None = None) -> DataFrame:
+    """Load all workbooks under ``folder`` into one daily panel and report on every file.
+
+    The panel is written to ``csv_path`` (by default under the shared folder)
+    as tidy CSV, ordered by entity, date and category.  Where files overlap, the
+    first row per key by path and sheet row is loaded.  The report has a row per
+    file with its path inside the folder.  ``status`` is ``loaded``,
+    ``unreadable`` (no workbook, or damaged) or ``other_layout`` (no such sheet,
+    or not its four columns).  ``rows_read`` splits into ``rows_incomplete``,
+    ``rows_duplicate`` and ``rows_loaded``.  Files whose name starts with ``_``
+    or ``.`` are hidden from Spark and left out.
+    """
+    base = run_dir(spark, "workbook_folder")
+    decode_workbooks(read_binary_files(spark, folder, "*"), strict=True).write.parquet(f"{base}/decoded")
+    decoded = spark.read.parquet(f"{base}/decoded")
+    parsed = raw_rows(decoded).select(
+        "source", "row_no", parse_day_first_date("date").alias("date"), F.nullif("country", F.lit("")).alias("country"),
+        F.nullif("sector", F.lit("")).alias("sector"), parse_finite_number("mtco2_per_day").alias("value"))
+    kept = cl.dedupe_first(cl.drop_incomplete(parsed), order=["source", "row_no"])
+    kept.write.parquet(f"{base}/kept")
+    kept = spark.read.parquet(f"{base}/kept")
+    write_panel_csv(kept.select("date", F.col("country").alias("entity"), F.col("sector").alias("category"), "value"),
+                    csv_path or f"{base}/panel_csv")
+
+    no = F.lit(0).cast("bigint")
+    status = F.when(F.col("file_status") == "file", "loaded").when(F.col("file_status") == "no_sheet", "other_layout").otherwise("unreadable")
+    files = decoded.where("file_status != 'ok'").select("source", status.alias("status"), no.alias("read"), no.alias("incomplete"), no.alias("loaded"))
+    read = parsed.groupBy("source").agg(F.count("*").alias("read"), F.count_if(~cl.is_complete()).alias("incomplete"))
+    loaded = kept.groupBy("source").agg(F.count("*").alias("loaded"))
+    counts = files.unionByName(read, allowMissingColumns=True).unionByName(loaded, allowMissingColumns=True).groupBy("source").agg(
+        F.max("status").alias("status"), *[F.coalesce(F.sum(c), no).alias(f"rows_{c}") for c in ("read", "incomplete", "loaded")])
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    return counts.select(F.substring("source", F.lit(len(root) + 2), F.char_length("source")).alias("path"), "status", "rows_read",
+                         "rows_incomplete", (F.col("rows_read") - F.col("rows_incomplete") - F.col("rows_loaded")).alias("rows_duplicate"),
+                         "rows_loaded")
+
+
 def database_round_trip(spark: SparkSession, tables_dir: str, entity: str | None = None,
                         url: str | None = None) -> DataFrame:
     """Write the fact table to a database and read one entity back, filtered by the database."""
@@ -74,38 +113,24 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def export_tables(panel: DataFrame, results: DataFrame, target: str | None) -> dict[str, DataFrame]:
-    """The eight dashboard tables from the panel and a checkpointed back-test result table."""
+    """The eight dashboard tables by folder name, from the panel and a checkpointed back-test result table."""
     comparison = ev.model_comparison(fc.predictions(results))
     forecasts = ev.forecast_table(fc.predictions(results))
-    shap = fc.ranked_scores(results, "shap", "mean_abs_shap").drop("rank_position")
-    importance = fc.ranked_scores(results, "importance", "importance").drop("rank_position")
+    shap = fc.ranked_scores(results, "shap", "mean_abs_shap")
+    importance = fc.ranked_scores(results, "importance", "importance")
     is_target = F.col("entity") == F.lit(target)
     return {
         "panel": panel,
         "model_comparison_all": comparison,
         "forecasts_all": forecasts,
         "shap_all": shap,
-        "model_comparison": comparison.where(is_target).drop("entity"),
+        "model_comparison": comparison.where(is_target),
         "forecasts": forecasts.where(is_target),
-        "feature_importance": importance.where(is_target).drop("entity"),
-        "shap_importance": shap.where(is_target).drop("entity"),
+        "feature_importance": importance.where(is_target),
+        "shap_importance": shap.where(is_target),
     }
 
 
-def export_order(name: str) -> list:
-    """Row order of each exported table."""
-    return {
-        "panel": ["entity", "date", "category"],
-        "model_comparison_all": ["entity", "model"],
-        "forecasts_all": ["entity", "date"],
-        "shap_all": ["entity", F.desc("mean_abs_shap")],
-        "model_comparison": ["model"],
-        "forecasts": ["date"],
-        "feature_importance": [F.desc("importance")],
-        "shap_importance": [F.desc("mean_abs_shap")],
-    }[name]
-
-
 def export_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    entity: str | None = None) -> DataFrame:
     """Back-test every entity once and write the eight dashboard tables as CSV.
@@ -118,22 +143,12 @@ def export_results(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     results = backtest_results(spark, tables_dir)
     manifest = []
     for name, df in export_tables(panel, results, target).items():
-        path = f"{out}/{name}"
-        write_result_csv(df, path, export_order(name))
+        of_all = {table.all_entities: key for key, table in RESULT_TABLES.items()}
+        path = write_result(df, out, of_all.get(name, name), one_entity=name not in of_all)
         manifest.append((name, path, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
-COMPARISON_CSV_SCHEMA = T.StructType([
-    T.StructField("entity", T.StringType()),
-    T.StructField("model", T.StringType()),
-    T.StructField("r2", T.DoubleType()),
-    T.StructField("rmse", T.DoubleType()),
-    T.StructField("mae", T.DoubleType()),
-    T.StructField("mape", T.DoubleType()),
-])
-
-
 def read_results(spark: SparkSession, tables_dir: str, results_dir: str | None = None,
                  name: str = "model_comparison") -> DataFrame:
     """Read a named result table for the dashboard, preferring the all-entity file.
@@ -145,9 +160,36 @@ def read_results(spark: SparkSession, tables_dir: str, results_dir: str | None =
     """
     folder = results_dir or run_dir(spark, "results")
     if results_dir is None:
-        comparison = ev.model_comparison(tables.model_predictions(spark, tables_dir))
-        write_result_csv(comparison, f"{folder}/model_comparison_all", ["entity", "model"])
-    return read_result_files(spark, [f"{folder}/{name}_all", f"{folder}/{name}"], COMPARISON_CSV_SCHEMA)
+        write_result(ev.model_comparison(tables.model_predictions(spark, tables_dir)), folder, "model_comparison")
+    return read_result(spark, folder, name)
+
+
+def export_stored_results(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Export the panel and what earlier back-tests left: comparison, forecasts and drivers of all entities."""
+    predictions = tables.model_predictions(spark, tables_dir)
+    write_result(tables.read_panel(spark, tables_dir), folder, "panel")
+    write_result(ev.model_comparison(predictions), folder, "model_comparison")
+    write_result(ev.forecast_table(predictions), folder, "forecasts")
+    write_result(tables.driver_rankings(spark, tables_dir), folder, "shap_importance")
+
+
+def entity_dashboard(spark: SparkSession, tables_dir: str, entity: str | None = None,
+                     results_dir: str | None = None) -> DataFrame:
+    """Every plotted value of the dashboard, read from the exported tables.
+
+    Without ``results_dir`` the stored results are exported to a new folder
+    first.  ``entity`` picks one entity by its exact name; tables that don't
+    name their only entity are taken to be about it.
+    """
+    folder = results_dir or run_dir(spark, "results")
+    if results_dir is None:
+        export_stored_results(spark, tables_dir, folder)
+
+    def table(name: str) -> DataFrame:
+        rows = read_result(spark, folder, name)
+        return rows if entity is None else rows.fillna({"entity": entity}).where(F.col("entity") == entity)
+
+    return dashboard_points(*map(table, ("panel", "model_comparison", "forecasts", "shap_importance")))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, entity: str | None = None,

@@ -55,6 +55,13 @@ WORKBOOK_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# Influence of each model feature in earlier back-tests.
+DRIVER_RANKINGS = T.StructType([
+    T.StructField("entity", T.StringType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("mean_abs_shap", T.DoubleType()),
+])
+
 # The panel every report and series operator works on.
 PANEL = T.StructType([
     T.StructField("date", T.DateType()),
@@ -72,6 +79,7 @@ SCHEMAS = {
     "entity_allowlist": ENTITY_ALLOWLIST,
     "model_predictions": MODEL_PREDICTIONS,
     "workbook_files": WORKBOOK_FILES,
+    "driver_rankings": DRIVER_RANKINGS,
 }
 
 
@@ -104,6 +112,10 @@ def workbook_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "workbook_files")
 
 
+def driver_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "driver_rankings")
+
+
 def as_panel(fact: DataFrame) -> DataFrame:
     """Fact-table columns under the panel names the operators use."""
     return fact.select(

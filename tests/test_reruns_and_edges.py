@@ -79,7 +79,9 @@ def test_reading_results_changes_no_file(spark, data_dir, tmp_path):
     write_result_csv(stored, str(tmp_path / "model_comparison"))
     before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*")}
     assert [tuple(r) for r in result_io.read_results(spark, folder, str(tmp_path)).collect()] == [tuple(stored.first())]
-    assert result_io.read_results(spark, folder, str(tmp_path), name="other").collect() == []
+    assert result_io.read_results(spark, folder, str(tmp_path), name="forecasts").collect() == []
+    with pytest.raises(ValueError):
+        result_io.read_results(spark, folder, str(tmp_path), name="other")
     assert before == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*")}
 
 
