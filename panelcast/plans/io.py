@@ -24,7 +24,7 @@ from panelcast.sources import tables
 from panelcast.sources.csv_files import write_panel_csv
 from panelcast.sources.jdbc import round_trip
 from panelcast.sources.results import RESULT_TABLES, read_result, write_result
-from panelcast.sources.workbooks import decode_workbooks, raw_rows, read_binary_files, skipped_files
+from panelcast.sources.workbooks import decode_workbooks, empty_files, raw_rows, read_binary_files, skipped_files
 
 
 def _largest(panel: DataFrame) -> str | None:
@@ -84,9 +84,10 @@ def ingest_workbook_folder(spark: SparkSession, folder: str, csv_path: str | Non
     no = F.lit(0).cast("bigint")
     status = F.when(F.col("file_status") == "file", "loaded").when(F.col("file_status") == "no_sheet", "other_layout").otherwise("unreadable")
     files = decoded.where("file_status != 'ok'").select("source", status.alias("status"), no.alias("read"), no.alias("incomplete"), no.alias("loaded"))
+    empty = empty_files(spark, folder).select(F.col("path").alias("source"), F.lit("unreadable").alias("status"))
     read = parsed.groupBy("source").agg(F.count("*").alias("read"), F.count_if(~cl.is_complete()).alias("incomplete"))
     loaded = kept.groupBy("source").agg(F.count("*").alias("loaded"))
-    counts = files.unionByName(read, allowMissingColumns=True).unionByName(loaded, allowMissingColumns=True).groupBy("source").agg(
+    counts = files.unionByName(empty, allowMissingColumns=True).unionByName(read, allowMissingColumns=True).unionByName(loaded, allowMissingColumns=True).groupBy("source").agg(
         F.max("status").alias("status"), *[F.coalesce(F.sum(c), no).alias(f"rows_{c}") for c in ("read", "incomplete", "loaded")])
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()

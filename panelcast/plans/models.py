@@ -18,6 +18,7 @@ from panelcast.operators import evaluation as ev
 from panelcast.operators import forecasting as fc
 from panelcast.operators import reports as rep
 from panelcast.operators import series as se
+from panelcast.operators.ahead import forecast_ahead
 from panelcast.operators.features import eligible_series, model_rows
 from panelcast.operators.linear_forecast import linear_lag_predictions
 from panelcast.operators.mllib_trees import mllib_tree_predictions, mllib_trees
@@ -161,6 +162,11 @@ def pooled_tree_backtest(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _tree_backtest(model_training_rows(spark, tables_dir), out_dir or run_dir(spark, "pooled_trees"), 4)
 
 
+def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals of the 30 days after each eligible entity's last observed day."""
+    return forecast_ahead(model_training_rows(spark, tables_dir))
+
+
 def target_tree_forecast(spark: SparkSession, tables_dir: str, entity: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Forest and booster of one entity, trained on its own history; predictions of its hold-out days.
