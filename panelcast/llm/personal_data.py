@@ -159,10 +159,13 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data, to mask it or leave the document out."""
     docs = read(with_workers(spark), tables_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
-    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
-    return docs.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
+    counts = [F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return docs.select("doc_id", *counts, F.sha2(_listed(_of_kinds(*BASE_KINDS)), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
                        F.array_max("found.score").alias("top_score"))

@@ -1,11 +1,13 @@
 """Personal data against the plain patterns, on made-up texts and numbers."""
 
+import hashlib
 import random
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
-from panelcast.llm.personal_data import BASE_KINDS, find, passes_luhn, passes_mod_97, personal_data
+from panelcast.llm.personal_data import BASE_KINDS, document_personal_data, find, passes_luhn, passes_mod_97, personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -68,3 +70,13 @@ def test_odd_rows(spark):
     assert sorted(len(r.spans) for r in got) == [0, 0, 1, 1]
     assert {tuple(s)[:3] for r in got for s in r.spans} == {("email", 2, 7)}
     assert docs.limit(0).select(personal_data(F.col("text"))).collect() == []
+
+
+def test_documents_list_their_findings(spark):
+    texts = {1: "+1 (555) 010-0199 or a@b.cc, IBAN GB82 WEST 1234 5698 7654 32", 2: None}  # made-up contacts
+    folder = tempfile.mkdtemp(prefix="personal-data-")
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    got = {r.doc_id: r for r in document_personal_data(spark, folder).collect()}
+    base = "email:21:27,phone:0:17"
+    assert tuple(got[1])[1:7] == (1, 0, 0, 1, hashlib.sha256(base.encode()).hexdigest(), base + ",account:34:61")
+    assert tuple(got[2])[1:7] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
