@@ -36,6 +36,8 @@ responses search share sharing sidebar signup skyscraper social sponsor sponsore
 widget""".split())
 # Those of them that mark what readers wrote, however long it is.
 REPLY_WORDS = frozenset("comment comments discussion disqus replies responses".split())
+# Class names that mark an advert inside a line of text, as names of their own: "ad", not "ad-hoc".
+ADVERTS = frozenset("ad ads advert advertisement advertisements adverts promo promoted promotion sponsor sponsored".split())
 # Elements that may stand in a page's head; anything else starts its body.
 HEAD_CONTENT = frozenset("base html link meta noscript script style template title".split())
 _WORDS = re.compile(r"[a-z]+")
@@ -100,7 +102,7 @@ class PageTree(HTMLParser):
         side = tag in DROPPED or "hidden" in named or named.get("aria-hidden") == "true" or (
             "display:none" in named.get("style", "").replace(" ", ""))
         if tag not in BLOCKS and tag not in DROPPED:
-            if self.hidden or side or marks:
+            if self.hidden or side or not ADVERTS.isdisjoint(named.get("class", "").split()):
                 self.hidden.append(tag)
             self.links += tag == "a"
             return

@@ -27,7 +27,9 @@ END_ID = 2
 SPACE = "\u0120"  # how a byte-level vocabulary writes a leading space
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 1 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 12 << 20
+KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 20_000  # the library keeps over 100 bytes for every token of a call
 MARKS = ",.;:!?"
 RANGE_BITS = 33  # rows of one partition are numbered in the lower bits
 WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
@@ -57,36 +59,49 @@ class Encoder:
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.marks = self._each(list(MARKS))
+        self._forget()
+
+    def _forget(self) -> None:
+        # Words met so far, how many ids each has, and the ids one after the other.
+        self.known, self.counts, self.data = pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, np.int32)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts one after the other, and how many each has."""
         ids = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    def _words(self, pieces: pa.Array, plain: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """As ``_each``, with a space before every piece; plain ones go through the tokenizer as one text, first."""
-        words, others = pieces.filter(plain), pieces.filter(pc.invert(plain))
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
-        ids, _ = self._each([" " + joined] if len(words) else [])
-        starts = np.flatnonzero(self.after_space[ids])
-        if len(starts) != len(words):
-            raise ValueError("the tokenizer does not start a word at every space")
-        data, counts = self._each([" " + other for other in others.to_pylist()])
-        return np.concatenate([ids, data]), np.concatenate([np.diff(starts, append=len(ids)), counts])
+    def _learn(self, words: pa.Array) -> None:
+        """Add words to the known ones, encoded with a space before each.
+
+        Plain ones go through the tokenizer many at a time, as one text.
+        """
+        plain = pc.invert(pc.match_substring_regex(words, rf"\A(?:{WHITE}|\z)|{WHITE}\z"))
+        joinable, others = words.filter(plain), words.filter(pc.invert(plain))
+        parts = []
+        for start in range(0, len(joinable), WORDS_AT_ONCE):
+            part = joinable.slice(start, WORDS_AT_ONCE)
+            ids, _ = self._each([" " + " ".join(part.to_pylist())])
+            starts = np.flatnonzero(self.after_space[ids])
+            if len(starts) != len(part):
+                raise ValueError("the tokenizer does not start a word at every space")
+            parts.append((ids, np.diff(starts, append=len(ids))))
+        parts.append(self._each([" " + other for other in others.to_pylist()]))
+        data, counts = zip((self.data, self.counts), *parts)
+        self.known = pa.concat_arrays([self.known, joinable, others])
+        self.data, self.counts = np.concatenate(data), np.concatenate(counts)
 
     def _after_spaces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``_each``, with a space before every piece; a mark behind a letter is a token of its own."""
         marked = pc.match_substring_regex(pieces, rf"\pL[{MARKS}]\z")
-        stems = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
-        plain = pc.invert(pc.match_substring_regex(stems.dictionary, rf"\A(?:{WHITE}|\z)|{WHITE}\z"))
-        data, counts = self._words(stems.dictionary, plain)
-        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces)
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        self._learn(stems.filter(pc.is_null(pc.index_in(stems, self.known))).unique())
         mark = pc.index_in(pc.utf8_slice_codeunits(pieces, -1), pa.array(list(MARKS))).fill_null(0).to_numpy()
-        parts = np.stack([place[stems.indices.to_numpy()],
-                          np.where(marked.to_numpy(zero_copy_only=False), len(counts) + mark, len(counts) + len(MARKS))], axis=1)
-        data, ends = _gather(np.concatenate([data, self.marks[0]]), np.concatenate([counts, self.marks[1], [0]]), parts.ravel())
+        n = len(self.counts)
+        parts = np.stack([pc.index_in(stems, self.known).to_numpy(),
+                          np.where(marked.to_numpy(zero_copy_only=False), n + mark, n + len(MARKS))], axis=1)
+        data, ends = _gather(np.concatenate([self.data, self.marks[0]]), np.concatenate([self.counts, self.marks[1], [0]]), parts.ravel())
         return data, np.diff(ends[1::2], prepend=0)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

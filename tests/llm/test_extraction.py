@@ -47,3 +47,10 @@ def test_odd_pages(spark):
     assert main_text("<div>" * 3000 + LONG) == LONG
     pages = spark.createDataFrame([(None, 1), ("<p>a&eacute;</p>", 2)], "html string, text int")
     assert [r[0] for r in pages.select(extract(F.col("html"))).collect()] == ["", "aé"]
+
+
+def test_inline_text_of_an_article_stays():
+    code = "<code>x = 1 <span class='hljs-comment'># one</span></code>"
+    link = "see <a class='related-link' href='/a'>the other part</a>"
+    html = f"<article><p>{LONG}</p><p>{code} and {link}<span class='ad'>Buy now</span>.</p><p>{LONG}</p></article>"
+    assert blocks(html) == [LONG, "x = 1 # one and see the other part.", LONG]
