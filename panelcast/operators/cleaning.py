@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import (
@@ -349,6 +349,34 @@ def approx_load_audit(raw: DataFrame, relative_error: float = 0.02) -> DataFrame
     )
 
 
+SKETCH_BITS = 14  # a standard error below 1%
+
+
+def delivery_sketches(raw: DataFrame) -> DataFrame:
+    """A summary of each delivery (source, landed_at) that further ones can be added to.
+
+    ``rows`` counts its complete rows; ``keys``, ``entities`` and ``days`` are
+    sketches of the distinct values among them.
+    """
+    parsed = parse_rows(raw)
+    key = F.when(is_complete(), F.concat_ws("\u0001", F.col("date").cast("string"), "country", "sector"))
+    return parsed.groupBy("source", "landed_at").agg(
+        F.count_if(is_complete()).alias("rows"), F.hll_sketch_agg(key, SKETCH_BITS).alias("keys"),
+        F.hll_sketch_agg(F.when(is_complete(), F.col("country")), SKETCH_BITS).alias("entities"),
+        F.hll_sketch_agg(F.when(is_complete(), F.unix_date("date")), SKETCH_BITS).alias("days"))
+
+
+def running_audit(sketches: DataFrame) -> DataFrame:
+    """After each delivery, by landed_at and source: complete rows and estimated distinct values so far.
+
+    Works on :func:`delivery_sketches`, one small row per delivery.
+    """
+    so_far = Window.orderBy("landed_at", "source").rowsBetween(Window.unboundedPreceding, 0)
+    return sketches.select(
+        "source", "landed_at", F.sum("rows").over(so_far).alias("rows_complete"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(c).over(so_far)).cast("double").alias(f"{c}_est") for c in ("keys", "entities", "days")])
+
+
 def revision_summary(raw: DataFrame, allowlist: DataFrame) -> DataFrame:
     """How much later export rows restate keys already delivered, per entity and sector.
 

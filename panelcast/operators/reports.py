@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import round_half_away, safe_pct
+from panelcast.functions.ranking import text_order, with_rank
 
 # Calendar years the year pivot reports by default.
 DEFAULT_YEARS = (2024, 2025, 2026)
@@ -154,16 +155,17 @@ def top_days(panel: DataFrame, entity: str | DataFrame | None = None, k: int = 5
 def entity_rank_share(panel: DataFrame) -> DataFrame:
     """Each entity's total (1 dp), share of the grand total (1 dp) and rank.
 
-    The rank orders unrounded totals; ties share a rank and leave gaps.  The
-    global window runs over one row per entity.
+    The rank orders unrounded totals; ties share a rank and leave gaps.
     """
     totals = panel.groupBy("entity").agg(F.sum("value").alias("_sum"))
-    everything = Window.partitionBy()
-    return totals.select(
+    everything = totals.select(F.sum("_sum")).scalar()
+    # Rounding keeps an entity in its bucket although sums of doubles differ in their last digits.
+    ranked = with_rank(totals, "rank_position", F.desc("_sum"), -F.round("_sum", 6))
+    return ranked.select(
         "entity",
         round_half_away(F.col("_sum"), 1).alias("total_value"),
-        round_half_away(safe_pct(F.col("_sum"), F.sum("_sum").over(everything)), 1).alias("pct_of_total"),
-        F.rank().over(Window.orderBy(F.desc("_sum"))).alias("rank_position"),
+        round_half_away(safe_pct(F.col("_sum"), everything), 1).alias("pct_of_total"),
+        "rank_position",
     )
 
 
@@ -259,8 +261,7 @@ def dimension_values(fact: DataFrame) -> DataFrame:
         F.struct(F.lit("entity").alias("dimension"), F.col("country").alias("value")),
         F.struct(F.lit("category").alias("dimension"), F.col("sector").alias("value")),
     )).alias("d")).select("d.dimension", "d.value").distinct()
-    w = Window.partitionBy("dimension").orderBy("value")
-    return pairs.select("dimension", "value", F.row_number().over(w).alias("position"))
+    return with_rank(pairs, "position", F.asc("value"), text_order(F.col("value")), ["dimension"])
 
 
 def run_reports(panel: DataFrame, entity: str | DataFrame) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from panelcast.operators import cleaning as cl
 from panelcast.operators import reconciliation as rc
 from panelcast.session import run_dir
 from panelcast.sources import tables
-from panelcast.sources.csv_files import write_panel_csv
+from panelcast.sources.csv_files import path_exists, write_panel_csv
 
 
 class ConstraintViolation(RuntimeError):
@@ -98,6 +98,25 @@ def approx_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.approx_load_audit(_raw(spark, tables_dir))
 
 
+def add_delivery_sketches(raw: DataFrame, path: str) -> DataFrame:
+    """Store the summaries of deliveries at ``path`` that it does not hold yet; returns all of them.
+
+    Only rows of new deliveries are summarised; those stored are not read again.
+    """
+    spark = raw.sparkSession
+    delivery = ["source", "landed_at"]
+    if path_exists(spark, path):
+        raw = raw.join(spark.read.parquet(path).select(*delivery), delivery, "left_anti")
+    cl.delivery_sketches(raw).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def running_load_audit(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """After each delivery: exact complete rows and estimated distinct keys, entities and days so far."""
+    stored = add_delivery_sketches(_raw(spark, tables_dir), path or f"{run_dir(spark, 'audit')}/delivery_sketches")
+    return cl.running_audit(stored)
+
+
 def quarantine_rejected(raw: DataFrame, allowlist: DataFrame, path: str) -> DataFrame:
     """Write rejected rows with their raw text and reason to ``path``; return them.
 

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators import cleaning as cl
+from panelcast.sources.csv_files import path_exists
 from panelcast.sources.tables import EMISSION_ROWS
 
 LOADED_SCHEMA = T.StructType([
@@ -56,13 +57,6 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                    seen: str | None = None) -> DataFrame:
     """Export rows of the files landing in ``landing_dir``, as a stream.
