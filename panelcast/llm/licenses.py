@@ -1,10 +1,11 @@
 """License notices in documents, by likeness to templates.
 
-Lines of a text, and the text as a whole, are compared with notice templates
-after both are reduced to lower-case words.  The measure is the Dice
+Parts of a text are compared with notice templates after both are reduced to
+lower-case words: its lines, its paragraphs however they are wrapped, sentences
+that speak of a license, and the text as a whole.  The measure is the Dice
 coefficient of their word pairs.  Two texts can only be alike if their numbers
-of pairs are, so a line meets just the templates whose size is in bounds; most
-lines meet none.
+of pairs are, so a part meets just the templates whose size is in bounds; most
+parts meet none.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ NOTICES = (
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -52,6 +56,19 @@ NOTICES = (
 )
 
 
+BETWEEN_PARAGRAPHS = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+BETWEEN_SENTENCES = r"(?<=[.!?:;])\s+"
+LICENSE_TALK = r"(?i)licen[cs]e|permission|redistribut|public domain|CC[ -]BY|CC0"
+
+
+def parts(text: Column) -> Column:
+    """Distinct parts of a text that may be a notice."""
+    paragraphs = F.filter(F.split(text, BETWEEN_PARAGRAPHS), lambda part: F.contains(part, F.lit("\n")))
+    sentences = F.when(text.rlike(LICENSE_TALK), F.filter(F.split(text, BETWEEN_SENTENCES), lambda part: part.rlike(LICENSE_TALK)))
+    none = F.array().cast("array<string>")
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.array(text), paragraphs, F.coalesce(sentences, none)))
+
+
 def normalised(text: Column) -> Column:
     """Lower-case words with one space between them; marks separate words."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
@@ -67,10 +84,10 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, min_dice: float = MIN_DIC
                   text_col: str = "text") -> DataFrame:
     """License notices of every row: id, ``licenses``, ``best_license``, ``best_dice``, ``notices``.
 
-    ``notices`` holds templates as ``license`` and ``text``.  Each distinct line
-    counts for its most alike template, the first license by name among equals,
+    ``notices`` holds templates as ``license`` and ``text``.  Each distinct part
+    (a line, paragraph, sentence or the whole text) counts for its most alike template, the first license by name among equals,
     if their Dice coefficient is at least ``min_dice``.  ``notices`` lists those
-    lines as written, most alike first.  Rows without any, and null or empty
+    parts as written, most alike first.  Rows without any, and null or empty
     texts, get empty lists and nulls; repeated rows are reported each time.
     """
     templates = notices.select("license", pairs(normalised(F.col("text"))).alias("template")).where("size(template) > 0")
@@ -83,8 +100,7 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, min_dice: float = MIN_DIC
     if (total or 0) <= MAX_BROADCAST_PAIRS:  # larger collections meet the lines in a shuffle
         by_size = F.broadcast(by_size)
 
-    lines = F.array_distinct(F.concat(F.split(text_col, "\n"), F.array(text_col)))
-    sized = F.transform(lines, lambda line: F.struct(line.alias("line"), (F.size(F.split(normalised(line), " ")) - 1).alias("n_pairs")))
+    sized = F.transform(parts(F.col(text_col)), lambda line: F.struct(line.alias("line"), (F.size(F.split(normalised(line), " ")) - 1).alias("n_pairs")))
     fitting = F.filter(sized, lambda line: line["n_pairs"].between(F.lit(fewest), F.lit(most)))
     found = docs.withColumns({"_row": F.monotonically_increasing_id()}).select(
         F.col("_row").alias("row"), F.col(id_col).alias("id"), F.explode_outer(fitting).alias("found"))
