@@ -75,7 +75,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     chosen = known.withColumn("order", F.xxhash64("id")).orderBy("order", "id", "label").limit(max_examples)
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    examples = texts.join(chosen, "id").select("order", "text", "label").repartition(1).sortWithinPartitions("order", "text")
+    examples = texts.join(F.broadcast(chosen), "id").select("order", "text", "label").repartition(1).sortWithinPartitions("order", "text")
 
     def learn(batches):
         rows = [(np.unique(features(text.as_py())), label.as_py())
