@@ -19,14 +19,17 @@ from panelcast.operators import forecasting as fc
 from panelcast.operators import reports as rep
 from panelcast.operators import series as se
 from panelcast.operators.ahead import forecast_ahead
-from panelcast.operators.features import eligible_series, model_rows
+from panelcast.operators.explanations import explain_forest
+from panelcast.operators.features import FEATURES, eligible_series, model_rows
 from panelcast.operators.linear_forecast import linear_lag_predictions
-from panelcast.operators.mllib_trees import mllib_tree_predictions, mllib_trees
+from panelcast.operators.mllib_trees import fit_forest, mllib_tree_predictions, mllib_trees
 from panelcast.plans.series import TRAINING_COLUMNS, model_training_rows
 from panelcast.session import run_dir
 from panelcast.sources.csv_files import write_result_csv
 from panelcast.sources.tables import read_panel
 
+EXPLANATIONS = "entity string, date date, feature string, contribution double, base_value double, prediction double"
+
 
 def _dense(spark: SparkSession, tables_dir: str, entity: str | DataFrame | None = None) -> DataFrame:
     panel = read_panel(spark, tables_dir)
@@ -162,6 +165,28 @@ def pooled_tree_backtest(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _tree_backtest(model_training_rows(spark, tables_dir), out_dir or run_dir(spark, "pooled_trees"), 4)
 
 
+def explain_daily_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each feature moves the pooled forest's forecast of every hold-out day.
+
+    The forest is that of :func:`pooled_tree_backtest`.  The mean absolute
+    contribution per entity and feature is written under ``out_dir`` (by
+    default a fresh folder under the shared folder), largest first.
+    """
+    folder = out_dir or run_dir(spark, "explained_forecasts")
+    rows = model_training_rows(spark, tables_dir)
+    train = rows.where(~F.col("is_test"))
+    if train.isEmpty():
+        return spark.createDataFrame([], EXPLANATIONS)
+    forest, assembler = fit_forest(train)
+    predicted = forest.transform(assembler.transform(rows.where("is_test"))).select("entity", "date", "prediction", *FEATURES)
+    explained = explain_forest(forest, predicted).select("entity", "date", "feature", "contribution", "base_value", "prediction")
+    explained.write.parquet(f"{folder}/contributions")
+    stored = spark.read.schema(EXPLANATIONS).parquet(f"{folder}/contributions")
+    drivers = stored.groupBy("entity", "feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    write_result_csv(drivers, f"{folder}/drivers", ["entity", F.desc("mean_abs_contribution"), "feature"])
+    return stored
+
+
 def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals of the 30 days after each eligible entity's last observed day."""
     return forecast_ahead(model_training_rows(spark, tables_dir))
