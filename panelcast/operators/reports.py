@@ -169,6 +169,37 @@ def entity_rank_share(panel: DataFrame) -> DataFrame:
     )
 
 
+def priority_sources(panel: DataFrame) -> DataFrame:
+    """Every (entity, category) with its total, rank and the running share of all emissions.
+
+    Ties share a rank and the running share; the share is null if everything sums to 0.
+    """
+    totals = panel.groupBy("entity", "category").agg(F.sum("value").alias("total_value"))
+    everything = totals.select(F.sum("total_value")).scalar()
+    # Rounding keeps a source in its bucket although sums of doubles differ in their last digits.
+    ranked = with_rank(totals, "rank_position", F.desc("total_value"), -F.round("total_value", 6), running=F.col("total_value"))
+    return ranked.select("entity", "category", "total_value", "rank_position",
+                         safe_pct(F.col("running"), everything).alias("running_pct"))
+
+
+def year_to_date_change(panel: DataFrame) -> DataFrame:
+    """This year's emissions against the same days of last year, by entity and category.
+
+    The year is that of the entity's last date, ``as_of``.  Only days with rows
+    in both years count, so 29 February never does.  ``contribution_pct`` is
+    the category's part in the percentage change of the entity's compared total.
+    """
+    last = panel.groupBy("entity").agg(F.max("date").alias("as_of"))
+    years_ago = F.year("as_of") - F.year("date")
+    both = panel.join(last, "entity").where(years_ago.isin(0, 1))
+    days = both.groupBy("entity", "category", "as_of", F.month("date").alias("month"), F.day("date").alias("day")).agg(
+        F.sum(F.when(years_ago == 0, F.col("value"))).alias("now"), F.sum(F.when(years_ago == 1, F.col("value"))).alias("before"))
+    compared = days.where("now is not null and before is not null").groupBy("entity", "category", "as_of").agg(
+        F.count("*").alias("days_compared"), F.sum("now").alias("this_year"), F.sum("before").alias("last_year"))
+    whole = F.sum("last_year").over(Window.partitionBy("entity"))
+    return compared.withColumn("contribution_pct", safe_pct(F.col("this_year") - F.col("last_year"), whole))
+
+
 def year_pivot(panel: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """One row per entity, a 1 dp total column per year, 0 where absent."""
     year = F.year("date")

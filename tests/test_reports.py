@@ -112,3 +112,25 @@ def test_empty_category_list_gives_an_empty_slice(panel):
     assert rep.slice_panel(panel, "A", []).count() == 0
     assert rep.slice_panel(panel, "A", ["x"]).count() == 3
     assert rep.slice_panel(panel, "nobody").count() == 0
+
+
+def test_priority_sources(panel):
+    got = {(r.entity, r.category): (r.total_value, r.rank_position, r.running_pct) for r in rep.priority_sources(panel).collect()}
+    assert got == {("B", "x"): (150.0, 1, 37.5), ("A", "x"): (120.0, 2, 67.5), ("C", "y"): (100.0, 3, 92.5), ("A", "y"): (30.0, 4, 100.0)}
+    tied = rep.priority_sources(panel.where("date = date'2024-01-01' and entity = 'B' or entity = 'C'"))
+    assert [(r.rank_position, r.running_pct) for r in tied.collect()] == [(1, 100.0)] * 2
+    assert rep.priority_sources(panel.limit(0)).collect() == []
+
+
+def test_year_to_date_compares_equal_days(spark):
+    day = dt.date
+    rows = [
+        (day(2024, 2, 29), "A", "x", 1000.0), (day(2024, 3, 1), "A", "x", 10.0), (day(2024, 3, 1), "A", "y", 30.0),
+        (day(2024, 3, 2), "A", "x", 500.0), (day(2023, 3, 1), "A", "x", 700.0), (day(2025, 3, 1), "A", "x", 14.0),
+        (day(2025, 3, 1), "A", "y", 20.0), (day(2025, 3, 3), "A", "y", 900.0), (day(2024, 5, 1), "B", "x", 5.0),
+        (day(2023, 1, 1), "C", "x", 0.0), (day(2024, 1, 1), "C", "x", 5.0),
+    ]
+    panel = spark.createDataFrame(rows, "date date, entity string, category string, value double")
+    got = {r[:2]: r[2:] for r in rep.year_to_date_change(panel).collect()}
+    assert got == {("A", "x"): (day(2025, 3, 3), 1, 14.0, 10.0, 10.0), ("A", "y"): (day(2025, 3, 3), 1, 20.0, 30.0, -25.0),
+                   ("C", "x"): (day(2024, 1, 1), 1, 5.0, 0.0, None)}

@@ -8,9 +8,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from panelcast.plans import evaluation, load, reports, series
+from panelcast.plans import evaluation, history, load, reports, series
 
-TABLES = ["emission_rows", "daily_emissions", "entity_allowlist", "model_predictions", "workbook_files"]
+TABLES = ["emission_rows", "daily_emissions", "entity_allowlist", "model_predictions", "workbook_files", "delivery_rows"]
 
 CASES = {
     "parse_dates": (load.parse_dates, load.PARSE_DATES_SQL),
@@ -33,6 +33,9 @@ CASES = {
     "weekday_pattern": (reports.weekday_pattern, reports.WEEKDAY_PATTERN_SQL),
     "top_days": (reports.top_days, reports.TOP_DAYS_SQL),
     "entity_rank_share": (reports.entity_rank_share, reports.ENTITY_RANK_SHARE_SQL),
+    "priority_sources": (reports.priority_sources, reports.PRIORITY_SOURCES_SQL),
+    "year_to_date_bulletin": (reports.year_to_date_bulletin, reports.YEAR_TO_DATE_BULLETIN_SQL),
+    "versioned_fact_table": (history.versioned_fact_table, history.VERSIONED_FACT_TABLE_SQL),
     "year_pivot": (reports.year_pivot, reports.YEAR_PIVOT_SQL),
     "category_pivot": (reports.category_pivot, reports.CATEGORY_PIVOT_SQL),
     "monthly_by_entity": (reports.monthly_by_entity, reports.MONTHLY_BY_ENTITY_SQL),
