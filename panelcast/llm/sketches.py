@@ -21,6 +21,7 @@ SLOT_BITS = 10
 PRINT_SLOTS = 4
 SLOTS = (8, 32, 128, 512)
 GROUP_DIGESTS = 4
+SHORT_PARAGRAPHS = 4
 RANGES_PER_PARTITION = 16
 
 # A line, or the next PARAGRAPH_WORDS words of a long one.
@@ -48,6 +49,17 @@ def digests(text: Column) -> Column:
     return numbered(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
+def word_digests(text: Column) -> Column:
+    """64-bit digests of each word with the one before it, for texts too short to have several paragraphs."""
+    words = F.regexp_extract_all(text, F.lit(r"\S++"), F.lit(0))
+    return numbered(_with(words, lambda words: F.transform(words, lambda word, i: F.xxhash64(F.get(words, i - 1), word))))
+
+
+def short_digests(text: Column, keys: Column) -> Column:
+    """The ``word_digests`` of a text with few paragraphs (digests ``keys``), else null."""
+    return F.when(F.size(keys) <= SHORT_PARAGRAPHS, word_digests(text))
+
+
 def _placed(digest: Column, slots: Column) -> Column:
     """A digest with its check value and its cells, one in each table by bits of its own."""
     return F.struct(
@@ -115,22 +127,33 @@ def likeness(a: Column, b: Column) -> Column:
     """Share of their paragraphs that two texts have in common, 0 to 1; empty texts are alike.
 
     Digests are dealt into groups of a few by their highest bits, so sketches
-    stay small and long texts cost no more per paragraph than short ones.
+    stay small.  Those of both texts are sorted by group once and cut where a
+    group ends: long texts cost little more per paragraph than short ones.
     """
     both = F.size(a) + F.size(b)
     groups = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(both / (2 * GROUP_DIGESTS), F.lit(1.0))))).cast("bigint")
-    def dealt(keys: Column, groups: Column) -> Column:
-        return F.transform(keys, lambda key: F.struct(
-            F.shiftrightunsigned(key, TABLES * SLOT_BITS).bitwiseAND(groups - 1).alias("group"), key.alias("digest")))
 
-    def of(keys: Column, group: Column) -> Column:
-        return F.filter(keys, lambda key: key["group"] == group)["digest"]
+    def dealt(groups: Column) -> Column:
+        def of(keys: Column, side: int) -> Column:
+            return F.transform(keys, lambda key: F.struct(
+                F.shiftrightunsigned(key, TABLES * SLOT_BITS).bitwiseAND(groups - 1).alias("group"),
+                F.lit(side).alias("side"), key.alias("digest")))
+
+        return F.sort_array(F.concat(of(a, 0), of(b, 1)))
 
-    parts = _with(groups, lambda n: F.struct(dealt(a, n).alias("a"), dealt(b, n).alias("b"), n.alias("n")))
-    apart = _with(parts, lambda parts: F.aggregate(
-        F.sequence(F.lit(0).cast("bigint"), parts["n"] - 1), F.lit(0), lambda total, group: total + _with(
-            F.struct(of(parts["a"], group).alias("a"), of(parts["b"], group).alias("b")), lambda g: differing(g["a"], g["b"]))))
-    return F.when(both == 0, 1.0).otherwise((both - apart) / both)
+    def apart(keys: Column) -> Column:
+        """Differing digests of every group; a group ends where the next one starts."""
+        def of(start: Column, end: Column) -> Column:
+            return _with(F.slice(keys, start + 1, end - start), lambda group: differing(
+                F.filter(group, lambda key: key["side"] == 0)["digest"], F.filter(group, lambda key: key["side"] == 1)["digest"]))
+
+        starts = F.array_compact(F.transform(keys, lambda key, i: F.when(
+            ~key["group"].eqNullSafe(F.get(keys, i - 1)["group"]), i)))
+        return _with(starts, lambda starts: F.aggregate(
+            F.transform(starts, lambda start, i: of(start, F.coalesce(F.get(starts, i + 1), F.size(keys)))),
+            F.lit(0), lambda total, found: total + found))
+
+    return F.when(both == 0, 1.0).otherwise((both - _with(_with(groups, dealt), apart)) / both)
 
 
 def fingerprint(keys: Column) -> Column:
@@ -179,21 +202,30 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The edited version ends in the start of the next document (by id) instead
     of the text's own last quarter.  Columns: id, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
-    and ``near_next``.  A null text is an empty one; rows with a null id come
+    and ``near_next``.  Two short texts are compared by their words, since they
+    have hardly any paragraphs to share.  A null text is an empty one; rows with a null id come
     last; rows that repeat an id follow each other in the order of their texts.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("keys", digests(F.col("text"))), "id", ["text", "keys"])
+    texts = texts.withColumn("keys", digests(F.col("text"))).withColumn("words", short_digests(F.col("text"), F.col("keys")))
+    pairs = with_next(texts, "id", ["text", "keys", "words"])
     n = F.char_length("text")
     replaced = F.floor(n / 4).cast("int")
     pairs = pairs.withColumn("n_chars", n.cast("bigint")).withColumn("edited", F.concat(
         F.substring("text", F.lit(1), n - replaced), F.substring(F.col("next.text"), F.lit(1), replaced)))
-    pairs = pairs.withColumn("edited_keys", digests(F.col("edited")))
+    pairs = pairs.withColumn("edited_keys", digests(F.col("edited"))).withColumn(
+        "edited_words", short_digests(F.col("edited"), F.col("edited_keys")))
+
+    def near(keys: str, words: str) -> Column:
+        """Likeness to the other text, by words where both are short."""
+        short = F.col("words").isNotNull() & F.col(words).isNotNull()
+        return likeness(F.when(short, F.col("words")).otherwise(F.col("keys")), F.when(short, F.col(words)).otherwise(F.col(keys)))
+
     return pairs.select(
         F.col("id").alias(id_col), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("keys")).alias("fingerprint"), fingerprint(F.col("edited_keys")).alias("edited_fingerprint"),
-        likeness(F.col("keys"), F.col("edited_keys")).alias("near_edited"),
-        likeness(F.col("keys"), F.col("next.keys")).alias("near_next"))
+        near("edited_keys", "edited_words").alias("near_edited"),
+        near("next.keys", "next.words").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
