@@ -219,7 +219,8 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def near(keys: str, words: str) -> Column:
         """Likeness to the other text, by words where both are short."""
         short = F.col("words").isNotNull() & F.col(words).isNotNull()
-        return likeness(F.when(short, F.col("words")).otherwise(F.col("keys")), F.when(short, F.col(words)).otherwise(F.col(keys)))
+        return _with(F.when(short, F.struct(F.col("words").alias("a"), F.col(words).alias("b"))).otherwise(
+            F.struct(F.col("keys").alias("a"), F.col(keys).alias("b"))), lambda sets: likeness(sets["a"], sets["b"]))
 
     return pairs.select(
         F.col("id").alias(id_col), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
