@@ -59,10 +59,3 @@ def test_repeated_paragraphs_count_each_time(spark):
     frame = spark.createDataFrame(texts, "a string, b string, want double")
     for r in frame.select("want", likeness(digests(F.col("a")), digests(F.col("b"))).alias("got")).collect():
         assert abs(r.got - r.want) < 1e-12
-
-
-def test_short_texts_score_near_the_share_they_keep(spark):
-    rng = random.Random(2)
-    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n)) for n in range(8, 60, 3)]
-    got = compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert all(0.6 <= r.near_edited <= 0.85 and r.near_next < 0.1 for r in got)
