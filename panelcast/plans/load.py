@@ -169,10 +169,10 @@ def load_fact_table(raw: DataFrame, allowlist: DataFrame, table_path: str) -> Da
     and every count, and is written as a staging table under the shared
     folder, so the constraint check, the write and the audit all read it
     (and the lineage back to the raw rows is cut).
-    The table is written partitioned by year and range-partitioned by
-    (year, country, date), so files hold contiguous, sorted key ranges and a
-    rerun on the same input writes the same table.  An id is the day's number
-    and the row's position within that day, by country and sector.
+    The table is written partitioned by year and range-partitioned by date, so
+    files hold contiguous, sorted days and a rerun on the same input writes the
+    same table.  An id is the day's number and the row's position within that
+    day, by country and sector; the same shuffle serves ids and files.
     Fails before writing when a constraint is broken.
     """
     spark = raw.sparkSession
@@ -182,10 +182,9 @@ def load_fact_table(raw: DataFrame, allowlist: DataFrame, table_path: str) -> Da
     kept = groups.where(F.col("class") == "listed").select(*cl.NATURAL_KEY, "value")
     assert_constraints(kept)
     position = F.row_number().over(Window.partitionBy("date").orderBy("country", "sector"))
-    ordered = (kept.withColumn("year", F.year("date"))
+    ordered = (kept.repartitionByRange("date").withColumn("year", F.year("date"))
                .withColumn("id", F.shiftleft(F.unix_date("date").cast("bigint"), 32) + position)
-               .repartitionByRange("year", "country", "date")
-               .sortWithinPartitions("year", "country", "date", "sector"))
+               .sortWithinPartitions("year", "date", "country", "sector"))
     fact = ordered.select("id", "date", "country", "sector",
                           F.col("value").alias("mtco2_per_day"), "year")
     fact.write.mode("overwrite").partitionBy("year").parquet(table_path)
