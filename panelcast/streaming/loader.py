@@ -70,10 +70,18 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _first_rows(rows: DataFrame, first_seen: Column) -> DataFrame:
-    """The first row of each key in file order, and when any row of the key was first seen."""
-    first = F.min(F.struct(*cl.FILE_ORDER, "value", "seen_at")).alias("first")
-    return rows.groupBy("month", *cl.NATURAL_KEY).agg(first, F.min(first_seen).alias("first_seen_at"))
+def changed_keys(rows: DataFrame) -> DataFrame:
+    """The first row of each key that is new or changes what is loaded.
+
+    ``rows`` are new rows and loaded ones, the latter flagged ``known``.  One
+    shuffle brings them together and leaves few files a month.
+    """
+    row = F.struct(*cl.FILE_ORDER, "value", "seen_at")
+    return rows.repartitionByRange("month", "country").groupBy("month", *cl.SERIES_KEY, "date").agg(
+        F.min(row).alias("first"), F.min("first_seen_at").alias("first_seen_at"),
+        F.min(F.when(F.col("known"), row)).alias("known"),
+        F.min(F.when(F.col("known"), F.col("first_seen_at"))).alias("known_seen_at"),
+    ).where("known is null or first < known or first_seen_at < known_seen_at")
 
 
 class FirstRowSink:
@@ -91,24 +99,18 @@ class FirstRowSink:
         epoch_id += self.first_epoch  # batches of every stream count from 0
         parsed = cl.parsed_once(batch, [F.col(self.seen).alias("seen_at")])
         listed = cl.keep_allowlisted(cl.drop_incomplete(parsed), self.allowlist)
-        # The batch's first rows are read twice (their months, then the write),
-        # so they are persisted for the duration of the batch.
-        new = _first_rows(listed.withColumn("month", F.date_format("date", "yyyy-MM")), F.col("seen_at")).persist()
+        # The batch is read more than once (its months, then the shuffle), so
+        # its parsed rows are persisted for the duration of the batch.
+        new = listed.withColumns({"month": F.date_format("date", "yyyy-MM"), "first_seen_at": F.col("seen_at"), "known": F.lit(False)}).persist()
         try:
-            changed = new
+            rows = new
             if path_exists(spark, self.table_path):
                 # Only the months this batch touches are read (partition pruning).
                 months = [r[0] for r in new.select("month").distinct().collect()]
                 loaded = spark.read.schema(LOADED_SCHEMA).parquet(self.table_path).where(
                     F.col("month").isin(months) & (F.col("epoch") != epoch_id))
-                known = _first_rows(loaded, F.col("first_seen_at")).select(
-                    "month", *cl.NATURAL_KEY, F.col("first").alias("known"), F.col("first_seen_at").alias("known_seen_at"))
-                changed = new.join(known, ["month", *cl.NATURAL_KEY], "left").where(
-                    "known is null or first < known or first_seen_at < known_seen_at").select(
-                    "month", *cl.NATURAL_KEY, F.least("first", "known").alias("first"),
-                    F.least("first_seen_at", "known_seen_at").alias("first_seen_at"))
-            (changed.select(*cl.NATURAL_KEY, "first.*", "first_seen_at", "month", F.lit(epoch_id).cast("long").alias("epoch"))
-             .repartitionByRange("month", "country")  # few files a month
+                rows = new.unionByName(loaded.drop("epoch").withColumn("known", F.lit(True)))
+            (changed_keys(rows).select(*cl.NATURAL_KEY, "first.*", "first_seen_at", "month", F.lit(epoch_id).cast("long").alias("epoch"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month", "epoch").parquet(self.table_path))
         finally:
@@ -132,11 +134,19 @@ def loaded_panel(spark: SparkSession, table_path: str) -> DataFrame:
     """
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], "date date, entity string, category string, value double, restated boolean")
-    rows = _first_rows(spark.read.schema(LOADED_SCHEMA).parquet(table_path), F.col("first_seen_at"))
+    loaded = cl.by_key(spark.read.schema(LOADED_SCHEMA).parquet(table_path), *cl.SERIES_KEY)
+    rows = loaded.groupBy(*cl.SERIES_KEY, "date").agg(
+        F.min(F.struct(*cl.FILE_ORDER, "value", "seen_at")).alias("first"), F.min("first_seen_at").alias("first_seen_at"))
     return rows.select("date", F.col("country").alias("entity"), F.col("sector").alias("category"),
                        F.col("first.value").alias("value"), (F.col("first_seen_at") < F.col("first.seen_at")).alias("restated"))
 
 
+def _first_rows(rows: DataFrame, first_seen: Column) -> DataFrame:
+    """The first row of each key in file order, and when any row of the key was first seen."""
+    first = F.min(F.struct(*cl.FILE_ORDER, "value", "seen_at")).alias("first")
+    return rows.groupBy("month", *cl.NATURAL_KEY).agg(first, F.min(first_seen).alias("first_seen_at"))
+
+
 class TotalsSink:
     """``foreachBatch`` function that sums anew each day a batch touches, from the loaded table.
 
