@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -141,10 +141,13 @@ def loaded_panel(spark: SparkSession, table_path: str) -> DataFrame:
                        F.col("first.value").alias("value"), (F.col("first_seen_at") < F.col("first.seen_at")).alias("restated"))
 
 
-def _first_rows(rows: DataFrame, first_seen: Column) -> DataFrame:
-    """The first row of each key in file order, and when any row of the key was first seen."""
-    first = F.min(F.struct(*cl.FILE_ORDER, "value", "seen_at")).alias("first")
-    return rows.groupBy("month", *cl.NATURAL_KEY).agg(first, F.min(first_seen).alias("first_seen_at"))
+def changed_totals(loaded: DataFrame) -> DataFrame:
+    """Totals of the days on which some row of the loaded table ``is_new``, in one shuffle."""
+    first = cl.by_key(loaded, "month", "country").groupBy("month", *cl.SERIES_KEY, "date").agg(
+        F.min(F.struct(*cl.FILE_ORDER, "value")).alias("first"), F.max("is_new").alias("is_new"))
+    totals = first.groupBy("month", F.col("country").alias("entity"), "date").agg(
+        F.sum("first.value").alias("daily_total"), F.max("is_new").alias("is_new"))
+    return totals.where("is_new").select("entity", "date", "daily_total")
 
 
 class TotalsSink:
@@ -159,15 +162,12 @@ class TotalsSink:
         self.totals_path = totals_path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("month", "country", "date").distinct().persist()
-        try:
-            months = [r[0] for r in touched.select("month").distinct().collect()]
-            loaded = batch.sparkSession.read.schema(LOADED_SCHEMA).parquet(self.table_path).where(F.col("month").isin(months))
-            first = _first_rows(loaded.join(touched, ["month", "country", "date"], "left_semi"), F.col("first_seen_at"))
-            totals = first.groupBy(F.col("country").alias("entity"), "date").agg(F.sum("first.value").alias("daily_total"))
-            self._write(totals, epoch_id)
-        finally:
-            touched.unpersist()
+        # The batch's rows are in the table too, where their epochs tell them.
+        added = batch.select("month", "epoch").distinct().collect()
+        loaded = batch.sparkSession.read.schema(LOADED_SCHEMA).parquet(self.table_path).where(
+            F.col("month").isin([*{r["month"] for r in added}]))
+        is_new = F.col("epoch").isin([*{r["epoch"] for r in added}])
+        self._write(changed_totals(loaded.withColumn("is_new", is_new)), epoch_id)
 
     def _write(self, totals: DataFrame, epoch_id: int) -> None:
         (totals.withColumn("epoch", F.lit(epoch_id).cast("long"))
